@@ -19,10 +19,17 @@ import tempfile
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from herdmatch.operators import candidates, rules, snapshots
+from pyspark.errors import AnalysisException
+
+from herdmatch.operators import candidates, evaluation, features, rules, sampling, snapshots
 from herdmatch.sources.tables import SCHEMAS, Tables, table_path
 
+# Bumped whenever a stored intermediate changes meaning, so old outputs are
+# never read back by newer code.
+LAYOUT_VERSION = "1"
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
@@ -49,9 +56,11 @@ def input_fingerprint(data_dir: str, names: list[str]) -> str:
     Fitted artefacts are stored under this key so a changed input never
     reuses a stale model.
     """
-    items = []
+    items: list = [LAYOUT_VERSION, data_dir]
     for name in sorted(names):
         root = table_path(data_dir, name)
+        if not os.path.exists(root):
+            continue
         paths = [root] if os.path.isfile(root) else sorted(
             os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs)
         for p in paths:
@@ -84,6 +93,20 @@ class Workspace:
         key = input_fingerprint(self.data_dir, list(SCHEMAS))
         return os.path.join(checkpoint_root(self.spark), "herdmatch", key, *parts)
 
+    def stored(self, name: str, build) -> DataFrame:
+        """Read table ``name`` from the work folder, writing ``build()`` there first if absent.
+
+        Writing cuts the lineage of long plans and keeps intermediates that
+        several jobs (and later sessions) read. A half-written folder from a
+        stopped run holds no committed files, fails to read, and is rebuilt.
+        """
+        path = self.work_dir(name)
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException:
+            build().write.mode("overwrite").parquet(path)
+            return self.spark.read.parquet(path)
+
     @cached_property
     def climate_now(self) -> DataFrame:
         return snapshots.current_climate(self.tables.climate)
@@ -112,3 +135,37 @@ class Workspace:
     def labelled(self) -> DataFrame:
         """The grid with rule points and labels (all grid columns kept)."""
         return rules.with_labels(self.grid)
+
+    @cached_property
+    def split(self) -> DataFrame:
+        """Eligible labelled pairs (feature columns kept) with the ``in_test`` flag, stored."""
+        cols = candidates.GRID_COLUMNS + ["suitability_label"]
+        return self.stored("split", lambda: sampling.stratified_split(self.labelled.select(*cols)))
+
+    @cached_property
+    def train_rows(self) -> DataFrame:
+        return self.split.where(~F.col("in_test"))
+
+    @cached_property
+    def encoding(self) -> features.Encoding:
+        """Scaling statistics and levels fitted on training pairs, stored as JSON text."""
+        path = self.work_dir("encoding")
+        try:
+            return features.Encoding.from_json(self.spark.read.text(path).first()[0])
+        except AnalysisException:
+            enc = features.fit_encoding(self.train_rows)
+            self.spark.createDataFrame([(enc.to_json(),)], "value string") \
+                .coalesce(1).write.mode("overwrite").text(path)
+            return enc
+
+    @cached_property
+    def matrix(self) -> DataFrame:
+        """Every eligible pair's feature vector with its flag and label."""
+        return self.split.select("region_id", "breed_id", "in_test", "suitability_label",
+                                 self.encoding.vector().alias("features"))
+
+    @cached_property
+    def standin_scored(self) -> DataFrame:
+        """Labelled pairs with reproducible placeholder probabilities."""
+        return evaluation.standin_probabilities(
+            self.labelled.select("region_id", "breed_id", "breed_name", "suitability_label"))

@@ -38,6 +38,14 @@ def normalised_rows(rows) -> list:
     return sorted((tuple(_norm_value(v) for v in r) for r in rows), key=_key)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same(spark_df, con, sql: str):
     expected = con.execute(sql)
     names = [d[0] for d in expected.description]
@@ -46,4 +54,4 @@ def assert_same(spark_df, con, sql: str):
     got_rows = normalised_rows(tuple(r) for r in spark_df.collect())
     assert len(got_rows) == len(exp_rows), (len(got_rows), len(exp_rows))
     for g, e in zip(got_rows, exp_rows):
-        assert g == e, (g, e)
+        assert _close(g, e), (g, e)
