@@ -209,3 +209,13 @@ def rule_recommendations(labelled: DataFrame, n: int = 5) -> DataFrame:
     top = top_per_key(labelled, "region_id", "total_points", n)
     return top.select("region_id", "rank", "breed_id", "breed_name", "total_points",
                       "suitability_label")
+
+
+def label_for(temperature: Column, humidity: Column, rainfall: Column) -> Column:
+    """Suitability label from the given climate values and the row's site and trait columns."""
+    c = F.col
+    total = (temp_points(temperature, c("heat_tolerance"), c("cold_tolerance"))
+             + moisture_points(humidity, rainfall, c("disease_resistance"))
+             + water_points(c("water_availability"), c("feed_requirement"))
+             + disease_points(c("disease_risk"), c("disease_resistance")))
+    return label_from_total(total)

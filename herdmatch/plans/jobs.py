@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from herdmatch.operators import candidates, rules, validation
+from herdmatch.operators import candidates, history, rules, validation, zoning
 from herdmatch.plans.workspace import Workspace
 from herdmatch.sources.tables import SCHEMAS
 
@@ -163,3 +163,41 @@ def clean_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 def scenario_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected what-if requests per field and reason, with their share."""
     return validation.rejection_reason_counts(_ws(spark, data_dir).tables.scenarios)
+
+
+# Climate zones ------------------------------------------------------------------
+
+def standardised_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six standardised climate and site measures of every complete region."""
+    return _ws(spark, data_dir).zone_features
+
+
+def region_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Climate zone number and name of every complete region (stored)."""
+    return _ws(spark, data_dir).zones
+
+
+def regions_without_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined regions with a missing measure, which get no zone."""
+    return zoning.unzoned_regions(_ws(spark, data_dir).joined)
+
+
+def zone_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size, centroid and mean measures of each climate zone."""
+    ws = _ws(spark, data_dir)
+    return zoning.zone_centroids(ws.zones, ws.zone_features, ws.joined)
+
+
+def zone_best_fit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions per zone where each breed is Best fit under the rule."""
+    ws = _ws(spark, data_dir)
+    return zoning.zone_breed_fit(ws.zones, ws.labelled)
+
+
+# Label history --------------------------------------------------------------------
+
+def changed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs whose label differs between the region's previous and current reading."""
+    ws = _ws(spark, data_dir)
+    joined_sites = ws.sites_now.join(ws.joined.select("region_id"), "region_id", "left_semi")
+    return history.label_changes(ws.tables.climate, joined_sites, ws.tables.breeds)

@@ -312,3 +312,60 @@ SELECT field, status, count(*) AS n_requests,
 FROM ({' UNION ALL '.join(f"SELECT '{c}' AS field, {c}_status AS status FROM checked" for c in _ALL_FIELDS)})
 WHERE status <> 'ok' GROUP BY field, status
 """
+
+_MEASURES = ["temperature", "humidity", "rainfall", "wind_speed", "altitude", "vegetation_index"]
+
+ZONE_FEATURES_SQL = _BASE + f"""
+, complete AS (SELECT * FROM joined WHERE {' AND '.join(f'{m} IS NOT NULL' for m in _MEASURES)})
+, stats AS (SELECT {', '.join(f'avg({m}) AS m_{m}, stddev_pop({m}) AS s_{m}' for m in _MEASURES)} FROM complete)
+SELECT region_id, {', '.join(f'CASE WHEN s_{m} = 0 THEN 0.0 ELSE ({m} - m_{m}) / s_{m} END AS z_{m}' for m in _MEASURES)}
+FROM complete, stats
+"""
+
+_RULE_LABEL = """CASE WHEN (
+    CASE WHEN {t} >= 35 THEN CASE lower(heat_tolerance) WHEN 'high' THEN 2 WHEN 'medium' THEN 1 ELSE 0 END
+         WHEN {t} <= 15 THEN CASE lower(cold_tolerance) WHEN 'high' THEN 2 WHEN 'medium' THEN 1 ELSE 0 END
+         WHEN lower(heat_tolerance) = 'medium' OR lower(cold_tolerance) = 'medium' THEN 1 ELSE 0 END
+  + CASE WHEN coalesce({h} >= 75 OR {r} >= 1500, false) THEN
+           CASE lower(disease_resistance) WHEN 'high' THEN 2 WHEN 'medium' THEN 1 ELSE 0 END
+         WHEN lower(disease_resistance) IN ('high', 'medium') THEN 1 ELSE 0 END
+  + CASE WHEN lower(water_availability) IN ('high', 'medium') THEN
+           CASE WHEN lower(feed_requirement) IN ('high', 'medium') THEN 1 ELSE 0 END
+         WHEN lower(feed_requirement) = 'low' THEN 2 ELSE 0 END
+  + CASE WHEN lower(disease_risk) = 'high' THEN
+           CASE lower(disease_resistance) WHEN 'high' THEN 1 WHEN 'low' THEN -1 ELSE 0 END
+         ELSE 0 END) AS total
+"""
+
+LABEL_CHANGES_SQL = _BASE + """
+, ranked AS (
+  SELECT DISTINCT region_id, reading_id, recorded_at, loaded_at,
+         CASE WHEN isnan(temperature) THEN NULL ELSE temperature END AS t,
+         CASE WHEN isnan(humidity) THEN NULL ELSE humidity END AS h,
+         CASE WHEN isnan(rainfall) THEN NULL ELSE rainfall END AS r
+  FROM region_climate
+), ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY region_id
+                               ORDER BY recorded_at DESC, loaded_at DESC, reading_id DESC) AS pos
+  FROM ranked
+), two AS (
+  SELECT c.region_id, p.reading_id AS previous_reading_id, c.reading_id AS current_reading_id,
+         p.t AS pt, p.h AS ph, p.r AS pr, c.t AS ct, c.h AS ch, c.r AS cr
+  FROM ordered c JOIN ordered p ON c.region_id = p.region_id AND c.pos = 1 AND p.pos = 2
+), pairs AS (
+  SELECT two.*, s.disease_risk, s.water_availability, b.*
+  FROM two JOIN sites_now s USING (region_id) JOIN (SELECT region_id FROM joined) j USING (region_id)
+  CROSS JOIN breeds b
+), relabelled AS (
+  SELECT region_id, breed_id, previous_reading_id, current_reading_id,
+""" + _RULE_LABEL.replace(" AS total", " AS previous_total").format(t="pt", h="ph", r="pr").replace("CASE WHEN (", "(", 1) + """,
+""" + _RULE_LABEL.replace(" AS total", " AS current_total").format(t="ct", h="ch", r="cr").replace("CASE WHEN (", "(", 1) + """
+  FROM pairs
+)
+SELECT region_id, breed_id, previous_reading_id, current_reading_id,
+       CASE WHEN previous_total <= 1 THEN 0 WHEN previous_total >= 3 THEN 2 ELSE 1 END AS previous_label,
+       CASE WHEN current_total <= 1 THEN 0 WHEN current_total >= 3 THEN 2 ELSE 1 END AS current_label
+FROM relabelled
+WHERE (CASE WHEN previous_total <= 1 THEN 0 WHEN previous_total >= 3 THEN 2 ELSE 1 END)
+   <> (CASE WHEN current_total <= 1 THEN 0 WHEN current_total >= 3 THEN 2 ELSE 1 END)
+"""

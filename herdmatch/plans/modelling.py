@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdmatch.functions.labels import PROBABILITY_COLUMNS
-from herdmatch.operators import evaluation, features, sampling
+from herdmatch.operators import boosting, evaluation, features, recommend, sampling, validation
+from herdmatch.operators.rules import top_per_key
 from herdmatch.plans.workspace import Workspace
 
 
@@ -95,3 +96,117 @@ def standin_macro_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def standin_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classification report of stand-in predictions on the test pairs."""
     return evaluation.classification_report(_standin_test_counts(_ws(spark, data_dir)))
+
+
+# The boosted model ------------------------------------------------------------
+
+def balanced_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training vectors with SMOTE rows so every label is as large as the largest."""
+    return _ws(spark, data_dir).balanced
+
+
+def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fitted model as a table of tree slots (class, round, slot, split or leaf)."""
+    return _ws(spark, data_dir).model.to_frame(spark)
+
+
+def training_loss_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training multiclass log-loss after each boosting round."""
+    curve = _ws(spark, data_dir).model.loss_curve
+    return spark.createDataFrame([(i, float(v)) for i, v in enumerate(curve, start=1)],
+                                 "round int, train_logloss double")
+
+
+def _scored_pairs(ws: Workspace, test_only: bool) -> DataFrame:
+    rows = ws.matrix.where(F.col("in_test")) if test_only else ws.matrix
+    return recommend.score(rows, ws.encoding, ws.model, features="features")
+
+
+def test_pair_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model probabilities and predicted class of every test pair."""
+    scored = _scored_pairs(_ws(spark, data_dir), test_only=True)
+    return scored.select("region_id", "breed_id", "suitability_label", *PROBABILITY_COLUMNS,
+                         "suitability_score", "predicted_class")
+
+
+def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out classification report of the model (trained and stored on first use).
+
+    The labelled split, balanced training rows, encoding and model are stored
+    in the work folder; the confusion counts and report are written there too.
+    """
+    ws = _ws(spark, data_dir)
+    counts = ws.stored("test_confusion_counts",
+                       lambda: evaluation.confusion_counts(_scored_pairs(ws, test_only=True)))
+    return ws.stored("test_report", lambda: evaluation.classification_report(counts))
+
+
+def model_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region, how often the model's predicted class equals the rule label."""
+    scored = _scored_pairs(_ws(spark, data_dir), test_only=False)
+    agree = (F.col("predicted_class") == F.col("suitability_label")).cast("int")
+    return (scored.groupBy("region_id")
+            .agg(F.count(F.lit(1)).alias("n_pairs"), F.sum(agree).cast("bigint").alias("n_agree"))
+            .withColumn("agreement", F.col("n_agree") / F.col("n_pairs")))
+
+
+def save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score test pairs with the model in memory and with its stored copy read in a new session."""
+    ws = _ws(spark, data_dir)
+    test = ws.split.where(F.col("in_test"))
+    before = recommend.score(test, ws.encoding, ws.model) \
+        .select("region_id", "breed_id", F.col("p_best_fit").alias("p_best_fit_before"))
+    fresh = spark.newSession()
+    model = boosting.BoostedModel.from_frame(fresh.read.parquet(ws.work_dir("model")))
+    encoding = features.Encoding.from_json(fresh.read.text(ws.work_dir("encoding")).first()[0])
+    after = recommend.score(test, encoding, model) \
+        .select("region_id", "breed_id", F.col("p_best_fit").alias("p_best_fit_after"))
+    return (before.join(after, ["region_id", "breed_id"])
+            .withColumn("equal_scores", F.col("p_best_fit_before") == F.col("p_best_fit_after")))
+
+
+# Recommendations ----------------------------------------------------------------
+
+def every_region_top_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five best breeds by the model for every complete joined region, stored as a table."""
+    ws = _ws(spark, data_dir)
+    return ws.stored("region_recommendations", lambda: recommend.region_rankings(
+        ws.joined, ws.tables.breeds, ws.encoding, ws.model, 5))
+
+
+def lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top breeds for each answerable lookup request, keyed by lookup_id."""
+    ws = _ws(spark, data_dir)
+    return recommend.lookup_recommendations(ws.tables.lookups, ws.joined, ws.tables.breeds,
+                                            ws.encoding, ws.model)
+
+
+def lookup_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup requests that get no answer, with the reason."""
+    ws = _ws(spark, data_dir)
+    return recommend.lookup_rejections(ws.tables.lookups, ws.joined, ws.presence)
+
+
+def scenario_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature vectors of every valid what-if scenario paired with every scorable breed."""
+    ws = _ws(spark, data_dir)
+    pairs = recommend.scenario_pairs(validation.scenario_validation(ws.tables.scenarios),
+                                     ws.tables.breeds)
+    return pairs.select("request_id", "breed_id", ws.encoding.vector().alias("features"))
+
+
+def scenario_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five best breeds with star ratings for each valid what-if request."""
+    ws = _ws(spark, data_dir)
+    pairs = recommend.scenario_pairs(validation.scenario_validation(ws.tables.scenarios),
+                                     ws.tables.breeds)
+    top = top_per_key(recommend.score(pairs, ws.encoding, ws.model), "request_id",
+                      "suitability_score", 5)
+    return evaluation.with_stars(top).select(
+        "request_id", "rank", "breed_id", "breed_name", *PROBABILITY_COLUMNS, "suitability_score", "rating")
+
+
+def scenario_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid what-if requests with every reason."""
+    checked = validation.scenario_validation(_ws(spark, data_dir).tables.scenarios)
+    return checked.where(~F.col("valid")).select("request_id", "reasons")

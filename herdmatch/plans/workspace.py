@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from pyspark.errors import AnalysisException
 
-from herdmatch.operators import candidates, evaluation, features, rules, sampling, snapshots
+from herdmatch.operators import (boosting, candidates, evaluation, features, oversampling, rules,
+                                 sampling, snapshots, zoning)
 from herdmatch.sources.tables import SCHEMAS, Tables, table_path
 
 # Bumped whenever a stored intermediate changes meaning, so old outputs are
@@ -169,3 +170,46 @@ class Workspace:
         """Labelled pairs with reproducible placeholder probabilities."""
         return evaluation.standin_probabilities(
             self.labelled.select("region_id", "breed_id", "breed_name", "suitability_label"))
+
+    @cached_property
+    def zone_features(self) -> DataFrame:
+        return zoning.zone_features(self.joined)
+
+    @cached_property
+    def zones(self) -> DataFrame:
+        """Climate zone of every complete region, stored."""
+        return self.stored("zones", lambda: zoning.climate_zones(self.joined))
+
+    # The model ----------------------------------------------------------------
+
+    oversample: bool = True
+    boost_params: boosting.BoostParams = boosting.BoostParams()
+
+    @cached_property
+    def balanced(self) -> DataFrame:
+        """Training vectors plus SMOTE rows (when ``oversample``), stored."""
+        train = self.matrix.where(~F.col("in_test")).drop("in_test")
+        name = "balanced" if self.oversample else "unbalanced"
+        return self.stored(name, lambda: oversampling.smote_balance(train, enabled=self.oversample))
+
+    def _fit(self) -> boosting.BoostedModel:
+        rows = self.balanced.select(
+            F.xxhash64("source", "region_id", "breed_id", "suitability_label", "features").alias("row_key"),
+            F.col("suitability_label").alias("label"), "features")
+        return boosting.fit(self.spark, rows, self.encoding.width, self.boost_params)
+
+    @cached_property
+    def model(self) -> boosting.BoostedModel:
+        """The boosted model, read from the work folder or trained and stored there."""
+        path, curve = self.work_dir("model"), self.work_dir("loss_curve")
+        try:
+            model = boosting.BoostedModel.from_frame(self.spark.read.parquet(path))
+            model.loss_curve = [r[1] for r in self.spark.read.parquet(curve).orderBy("round").collect()]
+            return model
+        except AnalysisException:
+            model = self._fit()
+            model.to_frame(self.spark).coalesce(1).write.mode("overwrite").parquet(path)
+            self.spark.createDataFrame(list(enumerate(model.loss_curve, start=1)),
+                                       "round int, train_logloss double") \
+                .coalesce(1).write.mode("overwrite").parquet(curve)
+            return model

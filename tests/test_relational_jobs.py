@@ -34,6 +34,8 @@ CASES = [
     (jobs.typed_choice_checks, jobs_sql.SCENARIO_CHOICE_CHECKS_SQL),
     (jobs.clean_scenarios, jobs_sql.SCENARIO_VALIDATION_SQL),
     (jobs.scenario_rejections, jobs_sql.REJECTION_REASON_COUNTS_SQL),
+    (jobs.standardised_measures, jobs_sql.ZONE_FEATURES_SQL),
+    (jobs.changed_labels, jobs_sql.LABEL_CHANGES_SQL),
 ]
 
 
