@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from herdmatch.functions.labels import PROBABILITY_COLUMNS, argmax3
 from herdmatch.operators.boosting import BoostedModel, probability_column
+from herdmatch.operators.evaluation import with_stars
 from herdmatch.operators.candidates import (BREED_COLUMNS, SITE_JOIN_COLUMNS, ZONE_MEASURES,
                                             clean_breeds, distinct_lookups, pair_with_breeds)
 from herdmatch.operators.features import Encoding
@@ -106,3 +107,12 @@ def scenario_pairs(scenarios: DataFrame, breeds: DataFrame) -> DataFrame:
     conditions = scenarios.where(F.col("valid")).select("request_id", *SITE_JOIN_COLUMNS[1:])
     return pair_with_breeds(conditions, scorable_breeds(breeds)) \
         .select("request_id", *SITE_JOIN_COLUMNS[1:], *BREED_COLUMNS)
+
+
+def scenario_recommendations(validated: DataFrame, breeds: DataFrame, encoding: Encoding,
+                             model: BoostedModel, n: int = 5) -> DataFrame:
+    """Top ``n`` breeds with star ratings for each valid scenario of a validated table."""
+    top = top_per_key(score(scenario_pairs(validated, breeds), encoding, model), "request_id",
+                      "suitability_score", n)
+    return with_stars(top).select("request_id", "rank", "breed_id", "breed_name",
+                                  *PROBABILITY_COLUMNS, "suitability_score", "rating")

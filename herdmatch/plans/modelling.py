@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from herdmatch.functions.labels import PROBABILITY_COLUMNS
 from herdmatch.operators import boosting, evaluation, features, recommend, sampling, validation
-from herdmatch.operators.rules import top_per_key
 from herdmatch.plans.workspace import Workspace
 
 
@@ -198,12 +197,8 @@ def scenario_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def scenario_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five best breeds with star ratings for each valid what-if request."""
     ws = _ws(spark, data_dir)
-    pairs = recommend.scenario_pairs(validation.scenario_validation(ws.tables.scenarios),
-                                     ws.tables.breeds)
-    top = top_per_key(recommend.score(pairs, ws.encoding, ws.model), "request_id",
-                      "suitability_score", 5)
-    return evaluation.with_stars(top).select(
-        "request_id", "rank", "breed_id", "breed_name", *PROBABILITY_COLUMNS, "suitability_score", "rating")
+    return recommend.scenario_recommendations(validation.scenario_validation(ws.tables.scenarios),
+                                              ws.tables.breeds, ws.encoding, ws.model)
 
 
 def scenario_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,6 +108,15 @@ class Workspace:
             build().write.mode("overwrite").parquet(path)
             return self.spark.read.parquet(path)
 
+    def stream_dir(self, name: str) -> str:
+        """Stable folder of stream ``name`` over this data folder (progress and sink tables).
+
+        Unlike :meth:`work_dir` it does not change as the input grows, so a
+        stream resumes where it stopped.
+        """
+        key = hashlib.sha1(os.path.abspath(self.data_dir).encode()).hexdigest()[:16]
+        return os.path.join(checkpoint_root(self.spark), "herdmatch", "streams", key, name)
+
     @cached_property
     def climate_now(self) -> DataFrame:
         return snapshots.current_climate(self.tables.climate)
