@@ -77,18 +77,44 @@ class Encoding:
     def feature_names(self) -> list[str]:
         return [n for n, _, _ in self.numeric] + [f"{f}={v}" for f, vs in self.levels for v in vs]
 
-    def vector(self) -> Column:
-        """``array<double>`` of scaled numerics then level indicators, from raw columns."""
+    def vector(self, normalised: dict[str, str] | None = None) -> Column:
+        """``array<double>`` of scaled numerics then level indicators, from raw columns.
+
+        ``normalised`` maps a categorical feature to a column already holding
+        its normalised text; other categoricals are normalised here.
+        """
+        normalised = normalised or {}
         parts = []
         for name, mean, std in self.numeric:
             x = F.col(name).cast("double")
             parts.append((x - F.lit(mean)) / F.lit(std) if std != 0 else F.when(x.isNotNull(), F.lit(0.0)))
         for name, values in self.levels:
-            norm = normalise(F.col(name))
+            norm = F.col(normalised[name]) if name in normalised else normalise(F.col(name))
             for v in values:
                 parts.append(F.when(norm == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)))
         return F.array(*parts)
 
+    def with_normalised(self, df: DataFrame) -> DataFrame:
+        """Add ``_norm_<feature>`` for each categorical feature ``df`` has.
+
+        Called on each side before pairing, so text is normalised once per
+        region, scenario or breed rather than once per pair.
+        """
+        return df.withColumns({f"_norm_{name}": normalise(F.col(name))
+                               for name, _ in self.levels if name in df.columns})
+
+    def encode(self, df: DataFrame, out: str = "features") -> DataFrame:
+        """``df`` with the feature vector added as ``out``.
+
+        Each categorical is normalised once per row into a helper column (or
+        taken from one :meth:`with_normalised` already added), instead of once
+        per one-hot level; the vector is then one projection.
+        """
+        helpers = {name: f"_norm_{name}" for name, _ in self.levels}
+        missing = {h: normalise(F.col(n)) for n, h in helpers.items() if h not in df.columns}
+        with_norm = df.withColumns(missing)
+        return with_norm.withColumn(out, self.vector(helpers)).drop(*helpers.values())
+
 
 def scaling_stats(train: DataFrame, numeric: list[str] = NUMERIC_FEATURES) -> DataFrame:
     """Mean and population standard deviation of each numeric feature (one row each)."""

@@ -47,19 +47,21 @@ def score(pairs: DataFrame, encoding: Encoding, model: BoostedModel,
     Pairs carry the raw grid columns (encoded here) unless ``features`` names
     an existing vector column.
     """
-    vec = F.col(features) if features else encoding.vector()
-    probs = probability_column(model, vec)
+    if features is None:
+        pairs = encoding.encode(pairs, "_features")
+    probs = probability_column(model, F.col(features or "_features"))
     out = pairs.withColumn("_p", probs)
     out = out.withColumns({c: F.col("_p")[i] for i, c in enumerate(PROBABILITY_COLUMNS)})
     p0, p1, p2 = (F.col(c) for c in PROBABILITY_COLUMNS)
-    return out.withColumns({"suitability_score": p2, "predicted_class": argmax3(p0, p1, p2)}).drop("_p")
+    return out.withColumns({"suitability_score": p2, "predicted_class": argmax3(p0, p1, p2)}) \
+              .drop("_p", "_features")
 
 
 def region_rankings(regions: DataFrame, breeds: DataFrame, encoding: Encoding,
                     model: BoostedModel, n: int) -> DataFrame:
     """Top ``n`` scorable breeds per complete region by ``suitability_score``, ties by breed_id."""
-    pairs = pair_with_breeds(complete_regions(regions).select(*SITE_JOIN_COLUMNS),
-                             scorable_breeds(breeds))
+    pairs = pair_with_breeds(encoding.with_normalised(complete_regions(regions).select(*SITE_JOIN_COLUMNS)),
+                             encoding.with_normalised(scorable_breeds(breeds)))
     return top_per_key(score(pairs, encoding, model), "region_id", "suitability_score", n) \
         .select("region_id", "rank", *RECOMMENDATION_COLUMNS)
 
@@ -102,17 +104,26 @@ def lookup_recommendations(lookups: DataFrame, joined: DataFrame, breeds: DataFr
             .select("lookup_id", "region_id", "rank", *RECOMMENDATION_COLUMNS))
 
 
-def scenario_pairs(scenarios: DataFrame, breeds: DataFrame) -> DataFrame:
-    """Valid scenarios' cleaned conditions paired with every scorable breed."""
+def scenario_pairs(scenarios: DataFrame, breeds: DataFrame,
+                   encoding: Encoding | None = None) -> DataFrame:
+    """Valid scenarios' cleaned conditions paired with every scorable breed.
+
+    With ``encoding``, category text is normalised on each side before the
+    pairing (helper columns that :meth:`Encoding.encode` picks up).
+    """
     conditions = scenarios.where(F.col("valid")).select("request_id", *SITE_JOIN_COLUMNS[1:])
-    return pair_with_breeds(conditions, scorable_breeds(breeds)) \
-        .select("request_id", *SITE_JOIN_COLUMNS[1:], *BREED_COLUMNS)
+    breeds = scorable_breeds(breeds)
+    if encoding is not None:
+        conditions, breeds = encoding.with_normalised(conditions), encoding.with_normalised(breeds)
+    helpers = [c for c in conditions.columns + breeds.columns if c.startswith("_norm_")]
+    return pair_with_breeds(conditions, breeds) \
+        .select("request_id", *SITE_JOIN_COLUMNS[1:], *BREED_COLUMNS, *helpers)
 
 
 def scenario_recommendations(validated: DataFrame, breeds: DataFrame, encoding: Encoding,
                              model: BoostedModel, n: int = 5) -> DataFrame:
     """Top ``n`` breeds with star ratings for each valid scenario of a validated table."""
-    top = top_per_key(score(scenario_pairs(validated, breeds), encoding, model), "request_id",
+    top = top_per_key(score(scenario_pairs(validated, breeds, encoding), encoding, model), "request_id",
                       "suitability_score", n)
     return with_stars(top).select("request_id", "rank", "breed_id", "breed_name",
                                   *PROBABILITY_COLUMNS, "suitability_score", "rating")

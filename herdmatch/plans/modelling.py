@@ -190,8 +190,8 @@ def scenario_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature vectors of every valid what-if scenario paired with every scorable breed."""
     ws = _ws(spark, data_dir)
     pairs = recommend.scenario_pairs(validation.scenario_validation(ws.tables.scenarios),
-                                     ws.tables.breeds)
-    return pairs.select("request_id", "breed_id", ws.encoding.vector().alias("features"))
+                                     ws.tables.breeds, ws.encoding)
+    return ws.encoding.encode(pairs).select("request_id", "breed_id", "features")
 
 
 def scenario_answers(spark: SparkSession, data_dir: str) -> DataFrame:

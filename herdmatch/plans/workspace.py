@@ -16,11 +16,13 @@ import hashlib
 import json
 import os
 import tempfile
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 
 from herdmatch.operators import (boosting, candidates, evaluation, features, oversampling, rules,
@@ -70,6 +72,14 @@ def input_fingerprint(data_dir: str, names: list[str]) -> str:
     return hashlib.sha1(json.dumps(items).encode()).hexdigest()[:16]
 
 
+@dataclass
+class _Persisted:
+    """A result to write and the persisted input to release once it is written."""
+
+    df: DataFrame
+    cached: DataFrame
+
+
 _WORKSPACES: dict[tuple[int, str], "Workspace"] = {}
 
 
@@ -105,7 +115,12 @@ class Workspace:
         try:
             return self.spark.read.parquet(path)
         except AnalysisException:
-            build().write.mode("overwrite").parquet(path)
+            built = build()
+            if isinstance(built, _Persisted):
+                built.df.write.mode("overwrite").parquet(path)
+                built.cached.unpersist()
+            else:
+                built.write.mode("overwrite").parquet(path)
             return self.spark.read.parquet(path)
 
     def stream_dir(self, name: str) -> str:
@@ -150,7 +165,14 @@ class Workspace:
     def split(self) -> DataFrame:
         """Eligible labelled pairs (feature columns kept) with the ``in_test`` flag, stored."""
         cols = candidates.GRID_COLUMNS + ["suitability_label"]
-        return self.stored("split", lambda: sampling.stratified_split(self.labelled.select(*cols)))
+
+        def build() -> DataFrame:
+            # The split reads the labelled pairs three times (label counts,
+            # bucket counts, flagging); keep them for the duration of the write.
+            pairs = self.labelled.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+            return _Persisted(sampling.stratified_split(pairs), pairs)
+
+        return self.stored("split", build)
 
     @cached_property
     def train_rows(self) -> DataFrame:
@@ -171,8 +193,8 @@ class Workspace:
     @cached_property
     def matrix(self) -> DataFrame:
         """Every eligible pair's feature vector with its flag and label."""
-        return self.split.select("region_id", "breed_id", "in_test", "suitability_label",
-                                 self.encoding.vector().alias("features"))
+        return self.encoding.encode(self.split).select(
+            "region_id", "breed_id", "in_test", "suitability_label", "features")
 
     @cached_property
     def standin_scored(self) -> DataFrame:
