@@ -15,7 +15,6 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-import tempfile
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -27,6 +26,7 @@ from pyspark.errors import AnalysisException
 
 from herdmatch.operators import (boosting, candidates, evaluation, features, oversampling, rules,
                                  sampling, snapshots, zoning)
+from herdmatch.sources.scratch import checkpoint_root
 from herdmatch.sources.tables import SCHEMAS, Tables, table_path
 
 # Bumped whenever a stored intermediate changes meaning, so old outputs are
@@ -34,25 +34,6 @@ from herdmatch.sources.tables import SCHEMAS, Tables, table_path
 LAYOUT_VERSION = "1"
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder.
-
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only a local-mode session without one gets a fresh private folder, set as
-    its checkpoint folder; a cluster session without one is refused, because a
-    machine-local folder is not visible to its executors.
-    """
-    sc = spark.sparkContext
-    found = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if found:
-        return found
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="herdmatch-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir() or folder
-
-
 def input_fingerprint(data_dir: str, names: list[str]) -> str:
     """Short hash of the named input tables' files (paths, sizes, times).
 
