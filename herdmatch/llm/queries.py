@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from herdmatch.llm.embeddings import linked_vectors
+from herdmatch.llm.licenses import license_notices
 from herdmatch.llm.mixing import mixture
 from herdmatch.llm.packing import pack, token_pieces
 from herdmatch.llm.quality import judge_hosts
 from herdmatch.llm.simhash import near_duplicates
 from herdmatch.llm.substring_dedup import remove_repeated_passages
 from herdmatch.llm.suffix_dedup import remove_repeated_bytes
+from herdmatch.llm.urls import judge_urls
 
 
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -54,3 +57,24 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = token_pieces(_documents(spark, folder, "doc_id", "text"), vocabulary)
     return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of each embedding at a cosine of 0.9 or more."""
+    return linked_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), least=0.9)
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices that each document carries."""
+    found = license_notices(_documents(spark, folder, "doc_id", "text"))
+    return found.select("doc_id", "license", "license_score", "licenses")
+
+
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
+             "com/de/": "block"}
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by its likeness to allowed and blocked ones."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
+    return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
