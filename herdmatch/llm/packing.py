@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from bisect import bisect_right
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -19,29 +20,41 @@ SEARCH = 400
 CACHED_WORDS = 1_000_000
 
 
-class WordTokenizer:
-    """Token ids of a text, encoding each different word once.
+class WordIds(dict):
+    """Little-endian 32-bit token ids of each word met so far.
 
-    Only for vocabularies that never join across ASCII white space and ignore case. Special strings inside a
-    text are read as the tokenizer reads them.
+    Only for vocabularies that never join across ASCII white space, ignore case and take letters and marks apart.
     """
 
     def __init__(self, vocabulary: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.known: dict[bytes, bytes] = {}
+        self.model = self.tokenizer.model
 
-    def ids(self, body: bytes) -> bytes:
-        """Little-endian 32-bit ids."""
-        words = (body if b"<|" in body else body.lower()).split()
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        if new := list({w for w in words if w not in self.known}):
-            found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new],
-                                                     add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-        return b"".join(map(self.known.__getitem__, words))
+    def __missing__(self, word: bytes) -> bytes:
+        if word.isalpha() and word.islower():  # a-z only: one unit for the model, nothing to normalise
+            ids = np.array([t.id for t in self.model.tokenize(word.decode())], "<u4").tobytes()
+        elif word[-1:] in (b".", b",") and word[:-1].isalpha() and word.islower():
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            text = word.decode("utf-8", "replace")
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        self[word] = ids
+        return ids
+
+    def text(self, body: bytes) -> bytes:
+        """Ids of a whole text. Special strings, which begin with ``<|``, are read as the tokenizer reads them."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, (body if b"<|" in body else body.lower()).split()))
+
+
+@lru_cache(maxsize=1)
+def word_ids(vocabulary: str) -> WordIds:
+    """One store of words for all tasks of a Python worker."""
+    return WordIds(vocabulary)
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text",
@@ -53,15 +66,12 @@ def token_pieces(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text:
     """
     spark = docs.sparkSession
     content = spark.sparkContext.broadcast(Path(vocabulary).read_text(encoding="utf-8"))
-    tokenizer: list[WordTokenizer] = []
 
     @F.pandas_udf("array<struct<piece:int,start:long,length:long,ids:binary>>")
     def pieces(bodies: pd.Series) -> pd.Series:
-        if not tokenizer:
-            tokenizer.append(WordTokenizer(content.value))
-        out = []
+        words, out = word_ids(content.value), []
         for body in bodies:
-            ids = tokenizer[0].ids(body or b"") + end_id.to_bytes(4, "little")
+            ids = words.text(body or b"") + end_id.to_bytes(4, "little")
             cuts = [ids[at: at + 4 * capacity] for at in range(0, len(ids), 4 * capacity)]
             out.append([(i, i * capacity, len(c) // 4, c) for i, c in enumerate(cuts)])
         return pd.Series(out)
