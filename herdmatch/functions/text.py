@@ -78,9 +78,10 @@ def parse_typed_number(raw: Column) -> tuple[Column, Column]:
 
     ``is_number`` says whether the stripped text follows the number grammar
     (:data:`NUMBER_PATTERN`); ``value`` is its double (NaN, +/-Infinity or a
-    finite number) when it does, else null. Unicode digits count as digits.
+    finite number) when it does, else null. Unicode digits count as digits, and
+    NaN may have a sign, which Spark's cast does not know.
     """
     cleaned = F.translate(strip_unicode(raw), _DIGIT_FROM, _DIGIT_TO)
     is_number = cleaned.rlike(NUMBER_PATTERN)
-    value = F.when(is_number, F.regexp_replace(cleaned, "_", "").try_cast("double"))
+    value = F.when(is_number, F.regexp_replace(cleaned, "(?i)^[+-](?=nan$)|_", "").try_cast("double"))
     return F.coalesce(is_number, F.lit(False)), value

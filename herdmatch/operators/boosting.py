@@ -1,35 +1,17 @@
-"""Multiclass gradient-boosted trees (softmax objective) trained as Spark jobs.
+"""Three-class gradient-boosted trees for feature vectors.
 
-Spark ML's boosted trees are binary only, so the three-class model is grown
-here with the histogram method (Friedman 2001; Chen and Guestrin 2016):
-
-* Features are cut once into at most ``max_bins`` quantile bins, found with
-  ``percentile_approx`` (a map-side sketch; no row reaches the driver).
-* Training rows are packed per partition into numpy blocks of binned
-  features, labels and current margins, cached on the executors.
-* Each depth level of a round is one Spark job: every block adds its rows'
-  gradient and curvature into per ``(class, node, feature, bin)`` histograms,
-  and ``treeAggregate`` sums those fixed-size arrays. Only the summed
-  histograms (size set by bins and depth, not by rows) reach the driver,
-  which picks the splits. After a round the blocks add the new trees'
-  outputs to their margins; lineage is cut with ``checkpoint()`` every few
-  rounds, so a lost executor recomputes at most those rounds.
-* Row subsampling is a hash of (seed, round, row key), so it does not depend
-  on partitioning; column subsampling draws per tree from (seed, round, class).
-
-Trees are stored as complete binary trees of ``2**(depth+1) - 1`` slots with
-raw-value thresholds: a row goes right when ``x >= threshold``. Scoring runs
-as a vectorised pandas UDF.
+Spark ML's boosted trees know two classes only. Here Spark draws a bounded sample of the training rows, one task
+fits histogram trees to it, and a vectorised function scores any number of rows with them.
 """
 
 from __future__ import annotations
 
-import io
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,7 +21,10 @@ N_CLASSES = 3
 
 @dataclass
 class BoostParams:
-    """Training settings; defaults are the suitability model's."""
+    """Training settings; defaults are the suitability model's.
+
+    ``max_rows`` bounds the rows that the trees are fitted to: those with the smallest hash of their key.
+    """
 
     rounds: int = 300
     depth: int = 5
@@ -50,8 +35,7 @@ class BoostParams:
     reg_lambda: float = 1.0
     min_child_weight: float = 1.0
     max_bins: int = 64
-    checkpoint_every: int = 20
-    rows_per_partition: int = 25_000
+    max_rows: int = 10_000
 
 
 @dataclass
@@ -115,265 +99,83 @@ def softmax(m: np.ndarray) -> np.ndarray:
     return z / z.sum(axis=1, keepdims=True)
 
 
-def _mix64(x: np.ndarray) -> np.ndarray:
-    """SplitMix64 finaliser: a well-spread 64-bit hash of 64-bit integers."""
-    x = x.astype(np.uint64)
-    with np.errstate(over="ignore"):
-        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        x = x ^ (x >> np.uint64(31))
-    return x
-
-
-def row_in_sample(keys: np.ndarray, seed: int, rnd: int, share: float) -> np.ndarray:
-    """Reproducible per-round row subsample: uniform hash of (seed, round, key) < share."""
-    if share >= 1.0:
-        return np.ones(len(keys), dtype=bool)
-    with np.errstate(over="ignore"):
-        salt = _mix64(np.array([seed * 1_000_003 + rnd], dtype=np.uint64))[0]
-        h = _mix64(keys.astype(np.uint64) ^ salt)
-    return (h >> np.uint64(11)).astype(np.float64) / float(1 << 53) < share
-
-
-def tree_columns(width: int, seed: int, rnd: int, k: int, share: float) -> np.ndarray:
-    """Sorted feature subset of one tree (column subsampling per tree)."""
-    n = max(1, int(round(share * width)))
-    rng = np.random.default_rng([seed, rnd, k])
-    return np.sort(rng.choice(width, size=n, replace=False))
-
-
-# Binning ----------------------------------------------------------------------
-
-def bin_edges(vectors: DataFrame, width: int, max_bins: int, column: str = "features") -> list[np.ndarray]:
-    """Cut values per feature: distinct approximate quantiles (one aggregation)."""
-    probs = [i / max_bins for i in range(1, max_bins)]
-    q = (vectors.select(F.posexplode(column).alias("pos", "x"))
-         .groupBy("pos").agg(F.percentile_approx("x", probs, 10_000).alias("q")).collect())
-    found = {r["pos"]: r["q"] for r in q}
-    edges = []
-    for f in range(width):
-        vals = np.unique(np.asarray(found.get(f) or [0.0], dtype=np.float64))
-        edges.append(vals)
-    return edges
-
-
-def _pack(edges: list[np.ndarray]):
-    """mapInArrow function turning (row_key, label, features) batches into binned blocks."""
-    def run(batches):
-        import pyarrow as pa
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            keys = batch.column("row_key").to_numpy(zero_copy_only=False).astype(np.int64)
-            y = batch.column("label").to_numpy(zero_copy_only=False).astype(np.int64)
-            flat = batch.column("features").flatten().to_numpy(zero_copy_only=False)
-            x = flat.astype(np.float64).reshape(batch.num_rows, len(edges))
-            xb = np.empty(x.shape, dtype=np.uint8)
-            for f, cuts in enumerate(edges):
-                xb[:, f] = np.searchsorted(cuts, x[:, f], side="right")
-            buf = io.BytesIO()
-            np.savez(buf, keys=keys, y=y, xb=xb)
-            yield pa.RecordBatch.from_arrays([pa.array([buf.getvalue()], type=pa.binary())],
-                                             names=["block"])
-    return run
-
-
-def _unpack(blob: bytes) -> dict:
-    with np.load(io.BytesIO(blob)) as d:
-        blk = {"keys": d["keys"], "y": d["y"], "xb": d["xb"]}
-    blk["m"] = np.zeros((len(blk["y"]), N_CLASSES))
-    return blk
-
-
-# Tree growing -----------------------------------------------------------------
-
-@dataclass
-class _Layout:
-    offsets: np.ndarray   # start of each feature's bins in a flat histogram
-    nbins: np.ndarray     # bins of each feature
-    total: int
-
-
-def _layout(edges: list[np.ndarray]) -> _Layout:
-    nb = np.array([len(e) + 1 for e in edges], dtype=np.int64)
-    off = np.concatenate([[0], np.cumsum(nb)[:-1]]).astype(np.int64)
-    return _Layout(off, nb, int(nb.sum()))
-
-
-def _node_of(xb: np.ndarray, feat: np.ndarray, bthr: np.ndarray, levels: int) -> np.ndarray:
-    idx = np.zeros(xb.shape[0], dtype=np.int64)
-    rows = np.arange(xb.shape[0])
-    for _ in range(levels):
-        f = feat[idx]
-        right = (xb[rows, np.maximum(f, 0)] > bthr[idx]).astype(np.int64)
-        idx = np.where(f >= 0, 2 * idx + 1 + right, idx)
-    return idx
-
-
-def _gradients(blk: dict):
-    p = softmax(blk["m"])
-    onehot = np.zeros_like(p)
-    onehot[np.arange(len(p)), blk["y"]] = 1.0
-    g = p - onehot
-    h = np.maximum(2.0 * p * (1.0 - p), 1e-16)
-    loss = -np.log(np.maximum(p[np.arange(len(p)), blk["y"]], 1e-300)).sum()
-    return g, h, loss
-
-
-def _level_histograms(blk, spec):
-    """Flat histogram of one block for one level: per class [G, H] over open nodes x bins."""
-    layout, level, open_nodes, cols, feat, bthr, seed, rnd, share = spec
-    g, h, loss = _gradients(blk)
-    keep = row_in_sample(blk["keys"], seed, rnd, share)
-    parts = []
-    for k in range(N_CLASSES):
-        nodes = open_nodes[k]
-        size = len(nodes) * layout.total
-        if size == 0:
-            continue
-        node = _node_of(blk["xb"], feat[k], bthr[k], level)
-        local = np.full(2 ** (level + 1) + 1, -1, dtype=np.int64)
-        local[np.asarray(nodes) - (2 ** level - 1)] = np.arange(len(nodes))
-        pos = node - (2 ** level - 1)
-        inside = keep & (pos >= 0) & (pos < 2 ** level)
-        li = np.where(inside, local[np.clip(pos, 0, 2 ** level)], -1)
-        sel = li >= 0
-        c = cols[k]
-        idx = (li[sel][:, None] * layout.total + layout.offsets[c][None, :] + blk["xb"][sel][:, c]).ravel()
-        reps = len(c)
-        parts.append(np.bincount(idx, weights=np.repeat(g[sel, k], reps), minlength=size))
-        parts.append(np.bincount(idx, weights=np.repeat(h[sel, k], reps), minlength=size))
-    parts.append(np.array([loss, float(len(blk["y"]))]))
-    return np.concatenate(parts)
-
-
-def _add(a, b):
-    if a is None:
-        return b
-    if b is None:
-        return a
-    return a + b
-
-
-def _best_split(gh: np.ndarray, layout: _Layout, cols: np.ndarray, lam: float, mcw: float):
-    """Best (feature, bin, gain, GL, HL, G, H) of one node from its [G, H] histograms."""
-    G_bins, H_bins = gh
-    f0 = cols[0]
-    seg = slice(layout.offsets[f0], layout.offsets[f0] + layout.nbins[f0])
-    G, H = G_bins[seg].sum(), H_bins[seg].sum()
-    best = (-1, -1, 0.0, 0.0, 0.0, G, H)
-    parent = G * G / (H + lam)
-    for f in cols:
-        s, n = layout.offsets[f], layout.nbins[f]
-        if n < 2:
-            continue
-        gl = np.cumsum(G_bins[s:s + n])[:-1]
-        hl = np.cumsum(H_bins[s:s + n])[:-1]
-        gr, hr = G - gl, H - hl
-        gain = gl * gl / (hl + lam) + gr * gr / (hr + lam) - parent
-        gain = np.where((hl >= mcw) & (hr >= mcw), gain, -np.inf)
-        b = int(np.argmax(gain))
-        if gain[b] > best[2] + 1e-12:
-            best = (int(f), b, float(gain[b]), float(gl[b]), float(hl[b]), G, H)
-    return best
-
-
-def fit(spark: SparkSession, train: DataFrame, width: int, params: BoostParams = BoostParams(),
-        partitions: int | None = None) -> BoostedModel:
-    """Train on ``train`` with columns ``row_key`` bigint, ``label`` int, ``features`` array<double>."""
-    sc = spark.sparkContext
-    edges = bin_edges(train, width, params.max_bins)
-    layout = _layout(edges)
-    if partitions is None:
-        rows = train.count()
-        partitions = max(1, min(-(-rows // params.rows_per_partition), 64 * sc.defaultParallelism))
-    n_parts = partitions
-    blocks_df = (train.select("row_key", "label", "features")
-                 .repartition(n_parts, "row_key")
-                 .mapInArrow(_pack(edges), "block binary"))
-    cur = blocks_df.rdd.map(lambda r: _unpack(r[0])).persist(StorageLevel.MEMORY_AND_DISK)
-    older = []
-    slots = 2 ** (params.depth + 1) - 1
-    feat_all = np.full((N_CLASSES, params.rounds, slots), -1, dtype=np.int32)
-    thr_all = np.zeros((N_CLASSES, params.rounds, slots))
-    val_all = np.zeros((N_CLASSES, params.rounds, slots))
-    losses = []
-
-    def total(rdd):
-        # Few partitions: sum on the driver directly; many: combine on executors first.
-        if rdd.getNumPartitions() <= 16:
-            return rdd.reduce(_add)
-        return rdd.treeAggregate(None, _add, _add, depth=2)
-
+def _tree(bins: np.ndarray, g: np.ndarray, h: np.ndarray, rows: np.ndarray, cols: np.ndarray,
+          params: BoostParams) -> tuple[np.ndarray, ...]:
+    """One tree by slot (feature, cut, value), and the slot where each row of ``bins`` ends.
+
+    ``g`` and ``h`` are the loss's first and second derivatives; splits are chosen on ``rows`` and ``cols``.
+    """
+    slots, n_bins = 2 ** (params.depth + 1) - 1, params.max_bins
+    feature, cut, value = np.full(slots, -1), np.zeros(slots, np.int64), np.zeros(slots)
+    place = np.zeros(len(bins), np.int64)
+    sampled = bins[np.ix_(rows, cols)] + np.arange(len(cols)) * n_bins
+    for level in range(params.depth + 1):
+        first, width = 2 ** level - 1, 2 ** level
+        live = place[rows] >= first
+        node, g_live, h_live = place[rows[live]] - first, g[rows[live]], h[rows[live]]
+        g_all, h_all = (np.bincount(node, w, width) for w in (g_live, h_live))
+        value[first:first + width] = -params.rate * g_all / (h_all + params.reg_lambda)
+        if level == params.depth or not live.any():
+            break
+        at = ((sampled if live.all() else sampled[live]) + (node * len(cols) * n_bins)[:, None]).ravel()
+        g_left, h_left = (np.bincount(at, np.repeat(w, len(cols)), width * len(cols) * n_bins)
+                          .reshape(width, len(cols), n_bins).cumsum(axis=2)[:, :, :-1] for w in (g_live, h_live))
+        g_right, h_right = g_all[:, None, None] - g_left, h_all[:, None, None] - h_left
+        gain = (g_left ** 2 / (h_left + params.reg_lambda) + g_right ** 2 / (h_right + params.reg_lambda)
+                - (g_all ** 2 / (h_all + params.reg_lambda))[:, None, None])
+        gain[(h_left < params.min_child_weight) | (h_right < params.min_child_weight)] = -np.inf
+        gain = gain.reshape(width, -1)
+        best = gain.argmax(axis=1)
+        column, at_bin = np.divmod(best, n_bins - 1)
+        feature[first:first + width] = np.where(gain[np.arange(width), best] > 1e-12, cols[column], -1)
+        cut[first:first + width] = at_bin
+        moving = np.flatnonzero((place >= first) & (feature[place] >= 0))
+        slot = place[moving]
+        place[moving] = 2 * slot + 1 + (bins[moving, feature[slot]] > cut[slot])
+    return feature, cut, value, place
+
+
+def train(x: np.ndarray, y: np.ndarray, params: BoostParams) -> BoostedModel:
+    """Boosts one tree per class and round on rows ``x`` (n, width) with labels ``y``."""
+    quantiles = np.arange(1, params.max_bins) / params.max_bins
+    edges = [np.unique(np.quantile(column, quantiles, method="higher")) for column in x.T]
+    bins = np.stack([np.searchsorted(cuts, column, side="right") for cuts, column in zip(edges, x.T)], axis=1)
+    shape = (N_CLASSES, params.rounds, 2 ** (params.depth + 1) - 1)
+    model = BoostedModel(params.depth, np.full(shape, -1, np.int32), np.zeros(shape), np.zeros(shape))
+    rng = np.random.default_rng(params.seed)
+    margins, truth = np.zeros((len(y), N_CLASSES)), np.eye(N_CLASSES)[y]
+    n_cols = max(1, round(params.colsample * x.shape[1]))
     for rnd in range(params.rounds):
-        cols = [tree_columns(width, params.seed, rnd, k, params.colsample) for k in range(N_CLASSES)]
-        feat = np.full((N_CLASSES, slots), -1, dtype=np.int64)
-        bthr = np.zeros((N_CLASSES, slots), dtype=np.int64)
-        open_nodes = [[0] for _ in range(N_CLASSES)]
-        for level in range(params.depth):
-            spec = (layout, level, open_nodes, cols, feat.copy(), bthr.copy(),
-                    params.seed, rnd, params.subsample)
-            hist = total(cur.map(lambda blk, spec=spec: _level_histograms(blk, spec)))
-            if level == 0:
-                losses.append(hist[-2] / max(hist[-1], 1.0))
-            # Per class: G of all open nodes, then H of all open nodes.
-            pos, nxt = 0, [[] for _ in range(N_CLASSES)]
-            for k in range(N_CLASSES):
-                nodes = open_nodes[k]
-                size = len(nodes) * layout.total
-                if size == 0:
-                    continue
-                G = hist[pos:pos + size].reshape(len(nodes), layout.total)
-                H = hist[pos + size:pos + 2 * size].reshape(len(nodes), layout.total)
-                pos += 2 * size
-                for i, node in enumerate(nodes):
-                    f, b, gain, gl, hl, g_tot, h_tot = _best_split(
-                        (G[i], H[i]), layout, cols[k], params.reg_lambda, params.min_child_weight)
-                    if f < 0:
-                        val_all[k, rnd, node] = -params.rate * g_tot / (h_tot + params.reg_lambda)
-                        continue
-                    feat[k, node] = f
-                    bthr[k, node] = b
-                    feat_all[k, rnd, node] = f
-                    thr_all[k, rnd, node] = edges[f][b]
-                    left, right = 2 * node + 1, 2 * node + 2
-                    if level + 1 < params.depth:
-                        nxt[k] += [left, right]
-                    else:
-                        val_all[k, rnd, left] = -params.rate * gl / (hl + params.reg_lambda)
-                        val_all[k, rnd, right] = -params.rate * (g_tot - gl) / (h_tot - hl + params.reg_lambda)
-            open_nodes = nxt
-            if not any(open_nodes):
-                break
-        round_model = BoostedModel(params.depth, feat_all[:, rnd:rnd + 1], thr_all[:, rnd:rnd + 1],
-                                   val_all[:, rnd:rnd + 1])
-        nxt_rdd = cur.map(lambda blk, mdl=round_model, ed=edges: _advance(blk, mdl, ed)) \
-                     .persist(StorageLevel.MEMORY_AND_DISK)
-        if (rnd + 1) % params.checkpoint_every == 0:
-            nxt_rdd.checkpoint()
-        older.append(cur)
-        cur = nxt_rdd
-        if len(older) > 1:
-            older.pop(0).unpersist()
-    final = total(cur.map(lambda blk: np.array([_gradients(blk)[2], float(len(blk["y"]))])))
-    losses.append(final[0] / max(final[1], 1.0))
-    for r in older + [cur]:
-        r.unpersist()
-    return BoostedModel(params.depth, feat_all, thr_all, val_all,
-                        loss_curve=[float(v) for v in losses[1:]])
-
-
-def _advance(blk: dict, model: BoostedModel, edges: list[np.ndarray]) -> dict:
-    """Add one round's tree outputs to a block's margins (trees use binned thresholds)."""
-    out = dict(blk)
-    x = np.empty(blk["xb"].shape)
-    # A binned value b stands for any x with edges[b-1] <= x < edges[b]; use the
-    # cut value itself (or below the first cut) so raw thresholds route it right.
-    for f, cuts in enumerate(edges):
-        ext = np.concatenate([[cuts[0] - 1.0], cuts]) if len(cuts) else np.array([0.0])
-        x[:, f] = ext[np.minimum(blk["xb"][:, f], len(ext) - 1)]
-    out["m"] = blk["m"] + model.margins(x)
-    return out
+        p = softmax(margins)
+        rows = np.flatnonzero(rng.random(len(y)) < params.subsample)
+        for k in range(N_CLASSES):
+            cols = np.sort(rng.choice(x.shape[1], n_cols, replace=False))
+            feature, cut, value, place = _tree(bins, p[:, k] - truth[:, k], 2 * p[:, k] * (1 - p[:, k]), rows, cols, params)
+            model.feature[k, rnd], model.value[k, rnd] = feature, value
+            model.threshold[k, rnd] = [edges[f][c] if f >= 0 else 0.0 for f, c in zip(feature, cut)]
+            margins[:, k] += value[place]
+        model.loss_curve.append(float(-np.log(np.maximum(softmax(margins)[truth == 1], 1e-300)).mean()))
+    return model
+
+
+def fit(rows: DataFrame, params: BoostParams = BoostParams()) -> BoostedModel:
+    """Trains on ``rows`` with columns ``row_key`` bigint, ``label`` int, ``features`` array<double>.
+
+    Spark picks the at most ``params.max_rows`` rows, whatever the input's size; one task fits the trees to them.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sample = pd.concat(batches)
+        if len(sample):
+            sample = sample.sort_values(["row_key", "label"])
+            model = train(np.stack(sample["features"].to_numpy()), sample["label"].to_numpy(), params)
+            yield pd.DataFrame({"model": [pickle.dumps(model)]})
+
+    chosen = (rows.select("row_key", "label", "features").orderBy(F.xxhash64("row_key", F.lit(params.seed)), "row_key")
+              .limit(params.max_rows).coalesce(1))
+    found = chosen.mapInPandas(run, "model binary").first()
+    if found is None:
+        raise ValueError("the model needs training rows")
+    return pickle.loads(found[0])
 
 
 def probability_column(model: BoostedModel, features: Column) -> Column:

@@ -59,13 +59,14 @@ def pair_with_breeds(left: DataFrame, breeds: DataFrame,
     """Every row of ``left`` paired with every breed.
 
     The pairing is the product by definition. A catalogue of checked size is
-    broadcast, so the left side is streamed once with no shuffle and keeps its
-    partitioning. A catalogue beyond the limit is split into hash buckets and
+    broadcast. The left side is dealt out by its first column before, because it
+    is small until it is paired and would otherwise share one task. A catalogue beyond the limit is split into hash buckets and
     each left row is repeated once per bucket, turning the product into an
     equi-join that Spark can shuffle and spill.
     """
     if fits_broadcast(breeds, max_broadcast_rows):
-        return left.join(F.broadcast(breeds), how="cross")
+        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return left.repartition(tasks, left.columns[0]).join(F.broadcast(breeds), how="cross")
     spark = left.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     b = breeds.withColumn("_bucket", F.pmod(F.xxhash64("breed_id"), F.lit(n)))

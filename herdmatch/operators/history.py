@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from herdmatch.functions.text import nan_to_null
@@ -14,21 +14,16 @@ _RULE_CLIMATE = ["temperature", "humidity", "rainfall"]
 
 
 def last_two_readings(readings: DataFrame) -> DataFrame:
-    """Per region with two distinct readings: the current and the previous one.
+    """Per region with two distinct readings: the current (``cur``) and the previous one (``prev``).
 
-    Both are found by ``max`` of a recency-ordered struct, so the aggregation
-    is combined inside each task before the shuffle; a region holding many
-    readings sends one partial row per task. The previous reading is the
-    maximum among readings older than the current one, found after joining
-    the readings to their region's current row.
+    Spark applies the limit on the rank inside every task before the shuffle,
+    so a region holding many readings sends a few rows per task. Copies of a
+    reading share its rank.
     """
     rec = F.struct(*[F.col(c) for c in CLIMATE_ORDER], *[F.col(c) for c in _RULE_CLIMATE])
-    keyed = readings.select("region_id", rec.alias("r"))
-    current = keyed.groupBy("region_id").agg(F.max("r").alias("cur"))
-    previous = (keyed.join(current, "region_id")
-                .where(F.col("r") < F.col("cur"))
-                .groupBy("region_id").agg(F.max("r").alias("prev")))
-    return current.join(previous, "region_id")
+    recency = F.dense_rank().over(Window.partitionBy("region_id").orderBy(F.col("r").desc()))
+    return (readings.select("region_id", rec.alias("r")).withColumn("_recency", recency).where("_recency <= 2")
+            .groupBy("region_id").agg(F.max("r").alias("cur"), F.min("r").alias("prev")).where("cur > prev"))
 
 
 def label_changes(readings: DataFrame, sites_now: DataFrame, breeds: DataFrame) -> DataFrame:

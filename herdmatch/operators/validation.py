@@ -129,35 +129,42 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
     return requests.dropDuplicates(["request_id"])
 
 
-def _number_check(field: str) -> tuple[Column, Column]:
-    lo, hi = SCENARIO_RANGES[field]
-    raw = F.col(field)
-    is_number, value = parse_typed_number(raw)
-    bad_value = F.isnan(value) | (F.abs(value) == float("inf")) | ~value.between(lo, hi)
-    status = (F.when(raw.isNull(), F.lit("missing"))
+def _number_check(entry: Column) -> Column:
+    """Status and value of one typed number; ``entry`` has field, raw, low and high."""
+    is_number, value = parse_typed_number(entry["raw"])
+    inside = ~F.isnan(value) & value.between(entry["low"], entry["high"])
+    status = (F.when(entry["raw"].isNull(), F.lit("missing"))
               .when(~is_number, F.lit("not_a_number"))
-              .when(bad_value, F.lit("out_of_range"))
-              .otherwise(F.lit("ok")))
-    return status, F.when(status == "ok", value)
+              .when(inside, F.lit("ok"))
+              .otherwise(F.lit("out_of_range")))
+    return F.struct(status.alias("status"), F.when(inside, value).alias("value"))
 
 
-def _choice_check(field: str) -> tuple[Column, Column]:
-    raw = F.col(field)
-    norm = normalise(raw)
-    status = (F.when(raw.isNull(), F.lit("missing"))
-              .when(norm.isin(*SCENARIO_CHOICES[field]), F.lit("ok"))
+def _choice_check(entry: Column) -> Column:
+    """Status and normalised value of one typed choice; ``entry`` has field, raw and accepted."""
+    norm = normalise(entry["raw"])
+    accepted = F.array_contains(entry["accepted"], norm)
+    status = (F.when(entry["raw"].isNull(), F.lit("missing"))
+              .when(accepted, F.lit("ok"))
               .otherwise(F.lit("not_allowed")))
-    return status, F.when(status == "ok", norm)
+    return F.struct(status.alias("status"), F.when(accepted, norm).alias("value"))
 
 
 def scenario_field_checks(requests: DataFrame) -> DataFrame:
-    """Wide per-request checks: ``<field>_status`` and ``<field>_value`` for all eleven fields."""
-    cols = {}
-    for f in SCENARIO_NUMBER_FIELDS:
-        cols[f"{f}_status"], cols[f"{f}_value"] = _number_check(f)
-    for f in SCENARIO_CHOICE_FIELDS:
-        cols[f"{f}_status"], cols[f"{f}_value"] = _choice_check(f)
-    return distinct_requests(requests).withColumns(cols)
+    """Wide per-request checks: ``<field>_status`` and ``<field>_value`` for all eleven fields.
+
+    One expression checks all numbers and one all choices, so the generated code stays small.
+    """
+    numbers = F.array(*[F.struct(F.col(f).alias("raw"), F.lit(float(lo)).alias("low"), F.lit(float(hi)).alias("high"))
+                        for f in SCENARIO_NUMBER_FIELDS for lo, hi in [SCENARIO_RANGES[f]]])
+    choices = F.array(*[F.struct(F.col(f).alias("raw"), F.array(*map(F.lit, SCENARIO_CHOICES[f])).alias("accepted"))
+                        for f in SCENARIO_CHOICE_FIELDS])
+    checked = distinct_requests(requests).withColumns({
+        "_numbers": F.transform(numbers, _number_check), "_choices": F.transform(choices, _choice_check)})
+    return checked.withColumns({
+        f"{f}_{part}": F.col(group)[i][part]
+        for group, fields in (("_numbers", SCENARIO_NUMBER_FIELDS), ("_choices", SCENARIO_CHOICE_FIELDS))
+        for i, f in enumerate(fields) for part in ("status", "value")}).drop("_numbers", "_choices")
 
 
 def _long(checked: DataFrame, fields: list[str], with_raw: bool, value_type: str) -> DataFrame:

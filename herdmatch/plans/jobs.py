@@ -61,7 +61,7 @@ def repeated_region_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_region_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current conditions of the region each distinct lookup names."""
     ws = _ws(spark, data_dir)
-    return candidates.lookup_conditions(ws.tables.lookups, ws.joined)
+    return candidates.lookup_conditions(ws.tables.lookups, ws.stored_regions)
 
 
 def rejected_region_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,5 +199,4 @@ def zone_best_fit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def changed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs whose label differs between the region's previous and current reading."""
     ws = _ws(spark, data_dir)
-    joined_sites = ws.sites_now.join(ws.joined.select("region_id"), "region_id", "left_semi")
-    return history.label_changes(ws.tables.climate, joined_sites, ws.tables.breeds)
+    return history.label_changes(ws.tables.climate, ws.sites_now, ws.tables.breeds)

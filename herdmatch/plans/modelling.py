@@ -156,7 +156,7 @@ def save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     before = recommend.score(test, ws.encoding, ws.model) \
         .select("region_id", "breed_id", F.col("p_best_fit").alias("p_best_fit_before"))
     fresh = spark.newSession()
-    model = boosting.BoostedModel.from_frame(fresh.read.parquet(ws.work_dir("model")))
+    model = boosting.BoostedModel.from_frame(fresh.read.parquet(f"{ws.model_dir()}/trees"))
     encoding = features.Encoding.from_json(fresh.read.text(ws.work_dir("encoding")).first()[0])
     after = recommend.score(test, encoding, model) \
         .select("region_id", "breed_id", F.col("p_best_fit").alias("p_best_fit_after"))
@@ -176,7 +176,7 @@ def every_region_top_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top breeds for each answerable lookup request, keyed by lookup_id."""
     ws = _ws(spark, data_dir)
-    return recommend.lookup_recommendations(ws.tables.lookups, ws.joined, ws.tables.breeds,
+    return recommend.lookup_recommendations(ws.tables.lookups, ws.stored_regions, ws.tables.breeds,
                                             ws.encoding, ws.model)
 
 

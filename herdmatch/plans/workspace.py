@@ -14,8 +14,8 @@ from __future__ import annotations
 
 import hashlib
 import json
-import os
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,26 +31,30 @@ from herdmatch.sources.tables import SCHEMAS, Tables, table_path
 
 # Bumped whenever a stored intermediate changes meaning, so old outputs are
 # never read back by newer code.
-LAYOUT_VERSION = "1"
+LAYOUT_VERSION = "2"
 
 
-def input_fingerprint(data_dir: str, names: list[str]) -> str:
-    """Short hash of the named input tables' files (paths, sizes, times).
+# What the stored tables, the encoding and the model are made from.
+MODEL_INPUTS = ("region_climate", "region_sites", "breed_traits")
 
-    Fitted artefacts are stored under this key so a changed input never
-    reuses a stale model.
-    """
-    items: list = [LAYOUT_VERSION, data_dir]
-    for name in sorted(names):
-        root = table_path(data_dir, name)
-        if not os.path.exists(root):
-            continue
-        paths = [root] if os.path.isfile(root) else sorted(
-            os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs)
-        for p in paths:
-            st = os.stat(p)
-            items.append((os.path.abspath(p), st.st_size, int(st.st_mtime)))
-    return hashlib.sha1(json.dumps(items).encode()).hexdigest()[:16]
+
+def input_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, size and time of every file at ``path``, in whatever store Spark reads it from."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(root):
+        return []
+    found, files = [], store.listFiles(root, True)
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return sorted(found)
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
+    """Short hash of the named input tables' files, so that changed inputs never reuse older results."""
+    files = [input_files(spark, table_path(data_dir, name)) for name in sorted(names)]
+    return hashlib.sha1(json.dumps([LAYOUT_VERSION, data_dir, files]).encode()).hexdigest()[:16]
 
 
 @dataclass
@@ -65,44 +69,43 @@ _WORKSPACES: dict[tuple[int, str], "Workspace"] = {}
 
 
 class Workspace:
-    """Lazily built intermediates for one ``(session, data folder)``."""
+    """Lazily built intermediates for one ``(session, data folder)`` as its files are now."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, files: str):
         self.spark = spark
         self.data_dir = data_dir
+        self.files = files
         self.tables = Tables(spark, data_dir)
-        self.memo: dict = {}
+        self.inputs = input_fingerprint(spark, data_dir, MODEL_INPUTS)
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Workspace":
-        key = (id(spark), os.path.abspath(data_dir))
-        if key not in _WORKSPACES:
-            _WORKSPACES[key] = cls(spark, data_dir)
+        """The workspace of ``data_dir``; a new one once any input file has changed."""
+        key, files = (id(spark), data_dir), input_fingerprint(spark, data_dir, SCHEMAS)
+        if key not in _WORKSPACES or _WORKSPACES[key].files != files:
+            _WORKSPACES[key] = cls(spark, data_dir, files)
         return _WORKSPACES[key]
 
     def work_dir(self, *parts: str) -> str:
-        """A folder for this data folder's durable outputs below the checkpoint root."""
-        key = input_fingerprint(self.data_dir, list(SCHEMAS))
-        return os.path.join(checkpoint_root(self.spark), "herdmatch", key, *parts)
+        """A folder for durable outputs made from the model's inputs, below the checkpoint root."""
+        return "/".join([checkpoint_root(self.spark), "herdmatch", self.inputs, *parts])
 
     def stored(self, name: str, build) -> DataFrame:
         """Read table ``name`` from the work folder, writing ``build()`` there first if absent.
 
         Writing cuts the lineage of long plans and keeps intermediates that
-        several jobs (and later sessions) read. A half-written folder from a
-        stopped run holds no committed files, fails to read, and is rebuilt.
+        several jobs (and later sessions) read. A folder without the mark of a
+        finished write comes from a stopped run and is rebuilt.
         """
         path = self.work_dir(name)
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
+        if not input_files(self.spark, f"{path}/_SUCCESS"):
             built = build()
             if isinstance(built, _Persisted):
                 built.df.write.mode("overwrite").parquet(path)
                 built.cached.unpersist()
             else:
                 built.write.mode("overwrite").parquet(path)
-            return self.spark.read.parquet(path)
+        return self.spark.read.parquet(path)
 
     def stream_dir(self, name: str) -> str:
         """Stable folder of stream ``name`` over this data folder (progress and sink tables).
@@ -110,8 +113,8 @@ class Workspace:
         Unlike :meth:`work_dir` it does not change as the input grows, so a
         stream resumes where it stopped.
         """
-        key = hashlib.sha1(os.path.abspath(self.data_dir).encode()).hexdigest()[:16]
-        return os.path.join(checkpoint_root(self.spark), "herdmatch", "streams", key, name)
+        key = hashlib.sha1(self.data_dir.encode()).hexdigest()[:16]
+        return "/".join([checkpoint_root(self.spark), "herdmatch", "streams", key, name])
 
     @cached_property
     def climate_now(self) -> DataFrame:
@@ -125,6 +128,11 @@ class Workspace:
     def joined(self) -> DataFrame:
         return candidates.site_join(self.climate_now, self.sites_now)
 
+    @cached_property
+    def stored_regions(self) -> DataFrame:
+        """The joined regions as a table: joins with many requests for one region can then be split."""
+        return self.stored("regions", lambda: self.joined)
+
     @cached_property
     def breeds(self) -> DataFrame:
         return candidates.clean_breeds(self.tables.breeds)
@@ -208,20 +216,23 @@ class Workspace:
         rows = self.balanced.select(
             F.xxhash64("source", "region_id", "breed_id", "suitability_label", "features").alias("row_key"),
             F.col("suitability_label").alias("label"), "features")
-        return boosting.fit(self.spark, rows, self.encoding.width, self.boost_params)
+        return boosting.fit(rows, self.boost_params)
+
+    def model_dir(self) -> str:
+        """Where the model is stored: apart for every choice of parameters."""
+        choice = json.dumps([self.oversample, asdict(self.boost_params)])
+        return self.work_dir("models", hashlib.sha1(choice.encode()).hexdigest()[:16])
 
     @cached_property
     def model(self) -> boosting.BoostedModel:
         """The boosted model, read from the work folder or trained and stored there."""
-        path, curve = self.work_dir("model"), self.work_dir("loss_curve")
-        try:
-            model = boosting.BoostedModel.from_frame(self.spark.read.parquet(path))
-            model.loss_curve = [r[1] for r in self.spark.read.parquet(curve).orderBy("round").collect()]
-            return model
-        except AnalysisException:
+        trees, curve = f"{self.model_dir()}/trees", f"{self.model_dir()}/loss_curve"
+        if not input_files(self.spark, f"{curve}/_SUCCESS"):
             model = self._fit()
-            model.to_frame(self.spark).coalesce(1).write.mode("overwrite").parquet(path)
-            self.spark.createDataFrame(list(enumerate(model.loss_curve, start=1)),
-                                       "round int, train_logloss double") \
+            model.to_frame(self.spark).coalesce(1).write.mode("overwrite").parquet(trees)
+            self.spark.createDataFrame(list(enumerate(model.loss_curve, start=1)), "round int, train_logloss double") \
                 .coalesce(1).write.mode("overwrite").parquet(curve)
             return model
+        model = boosting.BoostedModel.from_frame(self.spark.read.parquet(trees))
+        model.loss_curve = [r[1] for r in self.spark.read.parquet(curve).orderBy("round").collect()]
+        return model

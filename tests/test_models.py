@@ -18,8 +18,8 @@ def _blobs(n=600, seed=1):
 def test_boosting_learns_rules_and_ignores_partitioning(spark):
     rows = spark.createDataFrame(_blobs(), "row_key bigint, label int, features array<double>")
     params = boosting.BoostParams(rounds=30, depth=3, rate=0.3, max_bins=32)
-    one = boosting.fit(spark, rows, 4, params, partitions=1)
-    three = boosting.fit(spark, rows, 4, params, partitions=3)
+    one = boosting.fit(rows.repartition(1), params)
+    three = boosting.fit(rows.repartition(3), params)
     assert np.array_equal(one.feature, three.feature)
     assert np.allclose(one.value, three.value, rtol=1e-9, atol=1e-12)
     assert one.loss_curve[-1] < one.loss_curve[0]
