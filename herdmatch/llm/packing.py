@@ -17,7 +17,7 @@ from herdmatch.sources.scratch import stored
 SHARE = 50_000
 # Partial fillings looked at for one sequence before the best so far is taken.
 SEARCH = 400
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 
 class WordIds(dict):
@@ -161,14 +161,15 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     Pieces have a ``length`` from 1 to ``capacity``. Even shares of about ``SHARE`` pieces are packed apart, by bin
     completion or, where that needs fewer sequences, best fit.
     """
-    pieces = stored(pieces.drop("sequence_id", "offset"))
-    shares = -(-pieces.count() // SHARE)
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    pieces = stored(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()))
+    shares = -(-pieces.count() // SHARE) or 1
 
     def packed(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         lengths = rows["length"].to_numpy()
         bins, offsets = min((f(lengths, capacity) for f in (best_fit_bins, completed_bins)), key=lambda x: x[0].max())
-        return rows.drop(columns="_share").assign(sequence_id=(int(key[0]) << 32) + bins, offset=offsets)
+        return pd.DataFrame({"_row": rows["_row"], "sequence_id": (int(key[0]) << 32) + bins, "offset": offsets})
 
-    spread = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(max(shares, 1)))
-    return pieces.withColumn("_share", spread).groupBy("_share").applyInPandas(packed, schema)
+    # Only lengths go through the search; the pieces themselves join their places afterwards.
+    places = (pieces.select("_row", "length", F.pmod(F.xxhash64("_row"), F.lit(shares)).alias("_share"))
+              .groupBy("_share").applyInPandas(packed, "_row long, sequence_id long, offset long"))
+    return pieces.join(places, "_row").drop("_row")
