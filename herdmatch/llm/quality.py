@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from herdmatch.sources.scratch import stored
+
 SIGNALS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MIN_WORDS, MAX_REPEATED, MAX_SYMBOLS, MAX_DUP_LINES = 50, 0.5, 0.2, 0.5
 SYMBOLS = b"#*$%&|<>"
@@ -63,9 +65,10 @@ def judge_hosts(docs: DataFrame, host: str = "source", text: str = "text", max_f
     # Beta prior with this mean and spread: mean * (1 - mean) / spread - 1 documents of evidence.
     prior = hosts.agg(F.struct(mean.alias("mean"), F.when(spread > 0, F.greatest(
         mean * (1 - mean) / spread - 1, F.lit(0.0))).otherwise(F.lit(1e9)).alias("weight"))).scalar()
-    verdicts = hosts.withColumn("_prior", prior).select("_host", (
+    # As a table its size is known before the join, so a short list of hosts does not make the texts move.
+    verdicts = stored(hosts.withColumn("_prior", prior).select("_host", (
         (F.col("_failed") + F.col("_prior.mean") * F.col("_prior.weight"))
-        / (F.col("_docs") + F.col("_prior.weight"))).alias("_rate"))
+        / (F.col("_docs") + F.col("_prior.weight"))).alias("_rate")))
     joined = scored.join(verdicts, F.col(host).eqNullSafe(F.col("_host")), "left")
     new = [*SIGNALS, "base_failed", "host_failing", "kept"]
     return joined.select(*[c for c in docs.columns if c not in new], *[s[c].alias(c) for c in SIGNALS],

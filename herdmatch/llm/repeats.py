@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from herdmatch.llm.runs import chunked, digests, runs
 
-RUN = "anchor long, content long, doc_id long, start long, windows int, lead int"
-_NAMES = ["anchor", "content", "doc_id", "start", "windows", "lead"]
-_TYPES = [np.int64, np.int64, np.int64, np.int64, np.int32, np.int32]
+# A run's shape is its number of windows times the width, plus the tokens from its first window to its anchor.
+RUN = "anchor long, content long, doc_id long, start long, shape int"
+_NAMES = ["anchor", "content", "doc_id", "start", "shape"]
 _SALT = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -47,9 +47,10 @@ class Tokens:
     within: bool
 
 
-def _batch(*columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c.astype(t)) for c, t in zip(columns, _TYPES)], _NAMES)
+def _batch(anchor: np.ndarray, content: np.ndarray, doc: np.ndarray, start: np.ndarray,
+           shape: np.ndarray) -> pa.RecordBatch:
+    columns = [anchor.view(np.int64), content.view(np.int64), doc.astype(np.int64), start, shape.astype(np.int32)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], _NAMES)
 
 
 def _first_runs(batches: Iterator[pa.RecordBatch], how: Tokens) -> Iterator[pa.RecordBatch]:
@@ -59,7 +60,7 @@ def _first_runs(batches: Iterator[pa.RecordBatch], how: Tokens) -> Iterator[pa.R
         first, windows, anchor, key = runs(how.hashed(tokens), piece, how.width, how.gram)
         lead = anchor - first
         content = digests(tokens, first, first + windows - 1 + how.width) ^ lead.astype(np.uint64) * _SALT
-        yield _batch(key, content, ids[piece[first]], first + offset[piece[first]], windows, lead)
+        yield _batch(key, content, ids[piece[first]], first + offset[piece[first]], windows * how.width + lead)
 
 
 def _cut_runs(batches: Iterator[pa.RecordBatch], how: Tokens, size: int) -> Iterator[pa.RecordBatch]:
@@ -85,7 +86,7 @@ def _cut_runs(batches: Iterator[pa.RecordBatch], how: Tokens, size: int) -> Iter
             shared = digests(tokens, anchor - cut * size, anchor - (cut + 1) * size + 1 + how.width)
             content = digests(tokens, first, last + how.width) * _SALT ^ (anchor - first).astype(np.uint64)
             yield _batch(shared ^ (cut + 1).astype(np.uint64) * _SALT, content, np.full(len(run), key, np.int64),
-                         first, last - first + 1, anchor - first)
+                         first, (last - first + 1) * how.width + anchor - first)
 
 
 def _compare(batches: Iterator[pa.RecordBatch], within: bool) -> Iterator[pa.RecordBatch]:
@@ -148,7 +149,8 @@ def with_repeated_runs(docs: DataFrame, doc_id: str, text: str, how: Tokens) ->
                         else F.struct(F.lit(0).alias("_none")).alias("_row")).repartition("_id")
     bodies = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long"), F.col(text).cast("binary"))
     found = _settled(bodies.mapInArrow(lambda b: _first_runs(b, how), RUN), how.within)
-    places = [F.col("doc_id").alias("_id"), "start", "windows", "lead"]
+    places = [F.col("doc_id").alias("_id"), "start", F.expr(f"int(shape div {how.width})").alias("windows"),
+              (F.col("shape") % how.width).alias("lead")]
     repeats = found.where("repeat").select(*places)
     for size in how.cuts:
         closer = by_id.join(_listed(found.where("NOT repeat").select(*places)), "_id", "left")
