@@ -17,7 +17,7 @@ from herdmatch.sources.scratch import stored
 SHARE = 50_000
 # Partial fillings looked at for one sequence before the best so far is taken.
 SEARCH = 400
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
 
 
 class WordIds(dict):

@@ -14,7 +14,7 @@ import numpy as np
 import xxhash
 
 # Tokens hashed at once; bounds the memory of one task whatever a text's length.
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 _LOW = np.uint64(0xFFFFFFFF)
 
