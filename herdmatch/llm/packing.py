@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from functools import lru_cache
 from pathlib import Path
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -17,13 +18,16 @@ from herdmatch.sources.scratch import stored
 SHARE = 50_000
 # Partial fillings looked at for one sequence before the best so far is taken.
 SEARCH = 400
-CACHED_WORDS = 150_000
+CACHED_WORDS = 250_000
+# Byte-level models write each byte as one visible character; these bytes have none of their own.
+_VISIBLE = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class WordIds(dict):
-    """Little-endian 32-bit token ids of each word met so far.
+    """Little-endian 32-bit token ids of each word met lately.
 
-    Only for vocabularies that never join across ASCII white space, ignore case and take letters and marks apart.
+    Only for byte-level vocabularies that never join across ASCII white space, ignore case and take letters and
+    marks apart. Words not met again while ``CACHED_WORDS`` others were new are forgotten.
     """
 
     def __init__(self, vocabulary: str):
@@ -32,21 +36,32 @@ class WordIds(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.model = self.tokenizer.model
+        self.before: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
-        if word.isalpha() and word.islower():  # a-z only: one unit for the model, nothing to normalise
-            ids = np.array([t.id for t in self.model.tokenize(word.decode())], "<u4").tobytes()
-        elif word[-1:] in (b".", b",") and word[:-1].isalpha() and word.islower():
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            text = word.decode("utf-8", "replace")
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self.before.get(word)
+        if ids is None:
+            ids = self._encoded(word)
         self[word] = ids
         return ids
 
+    def _encoded(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        letters = text.rstrip(".,%&$#*|<>!?:;")
+        if letters.isalpha() and letters == letters.lower() and is_normalized("NFC", text):
+            # Letters in lower case are one unit for the model, and so are the marks after them.
+            marks = text[len(letters):].encode()
+            return self._unit(letters.encode()) + (self[marks] if marks else b"")
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _unit(self, unit: bytes) -> bytes:
+        visible = unit.decode("latin-1").translate(_VISIBLE)
+        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(visible)])
+
     def text(self, body: bytes) -> bytes:
         """Ids of a whole text. Special strings, which begin with ``<|``, are read as the tokenizer reads them."""
         if len(self) > CACHED_WORDS:
+            self.before = dict(self)
             self.clear()
         return b"".join(map(self.__getitem__, (body if b"<|" in body else body.lower()).split()))
 
@@ -139,7 +154,7 @@ def best_fit_bins(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nd
     used = 0
     for i in np.argsort(-lengths, kind="stable").tolist():
         size = int(lengths[i])
-        at = int(np.searchsorted(rooms, size)) if rooms else 0
+        at = bisect_left(rooms, size)
         if at < len(rooms):
             room = rooms[at]
             chosen = open_bins[room].pop()
@@ -159,14 +174,16 @@ def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: as few sequences of ``capacity`` tokens as it finds.
 
     Pieces have a ``length`` from 1 to ``capacity``. Even shares of about ``SHARE`` pieces are packed apart, by bin
-    completion or, where that needs fewer sequences, best fit.
+    completion unless best fit needs no more sequences.
     """
     pieces = stored(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()))
     shares = -(-pieces.count() // SHARE) or 1
 
     def packed(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         lengths = rows["length"].to_numpy()
-        bins, offsets = min((f(lengths, capacity) for f in (best_fit_bins, completed_bins)), key=lambda x: x[0].max())
+        bins, offsets = best_fit_bins(lengths, capacity)
+        if bins.max() >= -(-lengths.sum() // capacity):  # more sequences than the tokens need
+            bins, offsets = min((bins, offsets), completed_bins(lengths, capacity), key=lambda x: x[0].max())
         return pd.DataFrame({"_row": rows["_row"], "sequence_id": (int(key[0]) << 32) + bins, "offset": offsets})
 
     # Only lengths go through the search; the pieces themselves join their places afterwards.
