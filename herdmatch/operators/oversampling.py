@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from herdmatch.operators.sampling import exact_hash_rank, seeded_hash
@@ -80,25 +80,22 @@ def smote_balance(train: DataFrame, enabled: bool = True, block_size: int = 4096
     counts = {r[0]: r[1] for r in train.groupBy("suitability_label").count().collect()}
     if not counts:
         return originals
-    target = max(counts.values())
-    plan = []
-    for label, n in counts.items():
-        need = target - n
-        if need > 0 and n < 2:
-            raise ValueError(f"label {label} has a single training row; SMOTE needs two")
-        blocks = -(-n // block_size)
-        for b in range(blocks):
-            plan.append((int(label), b, blocks, need // blocks + (1 if b < need % blocks else 0)))
-    spark = train.sparkSession
-    plan_df = spark.createDataFrame(plan, "suitability_label int, _block int, _blocks int, _need bigint")
+    need = {label: max(counts.values()) - n for label, n in counts.items()}
+    if any(need[label] and n < 2 for label, n in counts.items()):
+        raise ValueError("a label has a single training row; SMOTE needs two")
+
+    def per_label(values: dict[int, int]) -> Column:
+        pairs = [F.lit(x) for label, value in values.items() for x in (label, value)]
+        return F.element_at(F.create_map(*pairs), F.col("suitability_label"))
+
     keyed = exact_hash_rank(train.withColumn("_h", seeded_hash(seed, "region_id", "breed_id")),
                             "suitability_label", "_h", ["region_id", "breed_id"], "_rank")
-    # The plan has one row per block: at most labels x ceil(rows / block_size).
-    blocks = (keyed.join(F.broadcast(plan_df.select("suitability_label", "_blocks").distinct()),
-                         "suitability_label")
-              .withColumn("_block", (F.col("_rank") % F.col("_blocks")).cast("int"))
-              .join(F.broadcast(plan_df.drop("_blocks")), ["suitability_label", "_block"])
-              .where(F.col("_need") > 0)
+    # A label's blocks share its missing rows evenly; the first blocks make one more where that does not go up.
+    shared = (keyed.withColumns({"_blocks": per_label({label: -(-n // block_size) for label, n in counts.items()}),
+                                 "_missing": per_label(need)})
+              .withColumn("_block", (F.col("_rank") % F.col("_blocks")).cast("int")))
+    extra = (F.col("_block") < F.col("_missing") % F.col("_blocks")).cast("long")
+    blocks = (shared.withColumn("_need", F.expr("_missing div _blocks") + extra).where("_need > 0")
               .select("suitability_label", "_block", "_need", "region_id", "breed_id", "features"))
     synthetic = blocks.groupBy("suitability_label", "_block").applyInPandas(
         _synthesise(seed, neighbours), OUTPUT_SCHEMA)

@@ -11,6 +11,7 @@ four centres reach the driver.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -57,18 +58,21 @@ def _nearest(centres: list[list[float]]) -> Column:
     return best
 
 
-def _refine(z: DataFrame, centres: list[list[float]], max_passes: int = 100):
-    """Lloyd passes until assignment and centres agree; clusters renumbered by smallest region."""
-    for _ in range(max_passes):
+def _refine(z: DataFrame, centres: list[list[float]]) -> list[list[float]]:
+    """Lloyd passes until no centre moves; clusters renumbered by smallest region.
+
+    Each pass that moves a region lowers the total distance, so the passes end. The tolerance is for sums
+    that differ by their order of addition alone.
+    """
+    while True:
         assigned = z.withColumn("_c", _nearest(centres))
         stats = (assigned.groupBy("_c")
                  .agg(F.min("region_id").alias("_first"), *[F.avg(c).alias(c) for c in Z_COLUMNS])
                  .orderBy("_first").collect())
         new = [[float(r[c]) for c in Z_COLUMNS] for r in stats]
-        if new == centres:
+        if len(new) == len(centres) and np.allclose(new, centres, rtol=0, atol=1e-12):
             return centres
         centres = new
-    return centres
 
 
 def climate_zones(joined: DataFrame, k: int = 4, starts: int = 10, seed: int = 42,

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from herdmatch.operators import candidates, history, rules, validation, zoning
+from herdmatch.operators import arrivals, candidates, history, rules, validation, yearly, zoning
 from herdmatch.plans.workspace import Workspace
+from herdmatch.sources.exports import read_export
 from herdmatch.sources.tables import SCHEMAS
 
 
@@ -83,6 +84,14 @@ def pair_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         "region_id", "breed_id", "suitability_label", "label_name")
 
 
+def labels_from_csv(spark: SparkSession, climate: str, sites: str, breeds: str) -> DataFrame:
+    """Every pair with its conditions, traits and label, straight from CSV exports at the three paths."""
+    joined = candidates.site_join(read_export(spark, climate, "region_climate"),
+                                  read_export(spark, sites, "region_sites"))
+    grid = candidates.candidate_grid(joined, read_export(spark, breeds, "breed_traits"))
+    return rules.with_labels(grid).select(*candidates.GRID_COLUMNS, "suitability_label")
+
+
 def label_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs per suitability label."""
     return rules.label_distribution(_ws(spark, data_dir).labelled)
@@ -200,3 +209,14 @@ def changed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs whose label differs between the region's previous and current reading."""
     ws = _ws(spark, data_dir)
     return history.label_changes(ws.tables.climate, ws.sites_now, ws.tables.breeds)
+
+
+def fit_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and breed, the regions where that year's climate makes the breed Best fit."""
+    ws = _ws(spark, data_dir)
+    return yearly.breed_fit_by_year(ws.tables.climate, ws.sites_now, ws.tables.breeds)
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late climate readings of every region and their delay."""
+    return arrivals.late_readings_by_region(_ws(spark, data_dir).tables.climate)

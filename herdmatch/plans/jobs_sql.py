@@ -369,3 +369,15 @@ FROM relabelled
 WHERE (CASE WHEN previous_total <= 1 THEN 0 WHEN previous_total >= 3 THEN 2 ELSE 1 END)
    <> (CASE WHEN current_total <= 1 THEN 0 WHEN current_total >= 3 THEN 2 ELSE 1 END)
 """
+
+LATE_READINGS_BY_REGION_SQL = """
+WITH readings AS (SELECT DISTINCT reading_id, region_id, recorded_at, loaded_at FROM region_climate),
+checked AS (
+    SELECT region_id, CASE WHEN EXISTS (
+        SELECT 1 FROM readings other WHERE other.region_id = r.region_id AND other.loaded_at < r.loaded_at
+                                       AND other.recorded_at > r.recorded_at)
+        THEN (epoch_us(loaded_at) - epoch_us(recorded_at)) / 3600000000 END AS delay
+    FROM readings r)
+SELECT region_id, count(delay) AS n_late, avg(delay) AS mean_delay_hours, max(delay) AS max_delay_hours
+FROM checked GROUP BY region_id
+"""

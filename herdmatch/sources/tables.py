@@ -1,9 +1,6 @@
 """Declared schemas and readers for the five input tables.
 
-Tables are read with a declared schema (never inferred) so a drifting file
-fails loudly instead of silently changing types. Parquet is the default
-format; CSV with a header row is accepted for the small catalogue-style
-exports the workload started from.
+Tables are Parquet and read with a declared schema, never an inferred one.
 """
 
 from __future__ import annotations
@@ -85,19 +82,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a headered CSV export of table ``name`` with its declared schema.
-
-    ``enforceSchema=False`` makes Spark check the header against the declared
-    column names instead of trusting position alone.
-    """
-    return (spark.read.schema(SCHEMAS[name])
-            .option("header", True)
-            .option("enforceSchema", False)
-            .option("mode", "FAILFAST")
-            .csv(path))
-
-
 @dataclass
 class Tables:
     """Lazily read inputs of one data folder; each table is read at most once."""
