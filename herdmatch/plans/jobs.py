@@ -9,8 +9,10 @@ show or write the result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from herdmatch.operators import arrivals, candidates, history, rules, validation, yearly, zoning
+from herdmatch.operators import arrivals, candidates, drift, history, rules, validation, yearly, zoning
+from herdmatch.operators.recommend import complete_regions
 from herdmatch.plans.workspace import Workspace
 from herdmatch.sources.exports import read_export
 from herdmatch.sources.tables import SCHEMAS
@@ -220,3 +222,11 @@ def fit_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late climate readings of every region and their delay."""
     return arrivals.late_readings_by_region(_ws(spark, data_dir).tables.climate)
+
+
+def scenario_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and measure, how far valid what-if requests are from the stored regions."""
+    ws = _ws(spark, data_dir)
+    sent = ws.tables.scenarios.groupBy("request_id").agg(F.min("submitted_at").alias("submitted_at"))
+    valid = validation.scenario_validation(ws.tables.scenarios).where("valid")
+    return drift.monthly_drift(valid.join(sent, "request_id"), complete_regions(ws.joined))

@@ -75,3 +75,13 @@ def test_incremental_labels_follow_growing_inputs(spark, data_root, scratch):
     for step in [early, early, (climate, sites, breeds), (climate, sites, breeds)]:
         got = sorted(map(tuple, refresh_labels(spark, *step, root).collect()))
         assert got == _batch_labels(*step)
+
+
+def test_request_stream_without_input_is_empty_and_typed(spark, scratch):
+    source = os.path.join(scratch, "requests")
+    os.mkdir(source)
+    answers, rejected = streams.keyed_answer_stream(
+        spark, source, "region_lookups", "lookup_id", os.path.join(scratch, "out"),
+        lambda rows: (rows.where("top_n > 0"), rows.where("top_n <= 0").select("lookup_id")))
+    assert answers.isEmpty() and rejected.isEmpty()
+    assert answers.schema["lookup_id"].dataType.simpleString() == "bigint"
