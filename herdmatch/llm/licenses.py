@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter, defaultdict
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -52,46 +54,74 @@ TEMPLATES = {
 _WORD = re.compile(r"[^\W_]+")
 
 
-def bigrams(text: str) -> set[tuple[str, str]]:
+def bigrams(text: str) -> list[tuple[str, str]]:
     """Pairs of neighbouring words, without case and punctuation."""
     words = _WORD.findall(text.lower())
-    return set(zip(words, words[1:]))
-
-
-def notices(text: str, templates: list[tuple[str, set]], least: float) -> list[tuple[str, float]]:
-    """Best coefficient per licence among the text's lines, its blocks between blank lines and itself."""
-    # Twice the smaller set is the most that 2 * shared can be, so a match is bounded in size both ways.
-    smallest = min(len(t) for _, t in templates) * least / (2 - least)
-    largest = max(len(t) for _, t in templates) * (2 - least) / least
-    best: dict[str, float] = {}
-    blocks = re.split(r"\n\s*\n", text)
-    for part in {text, *blocks, *text.split("\n")}:
-        # A word has a character and a separator; repeated bigrams make long parts small, but no notice repeats.
-        if len(part) < 2 * smallest or part.count(" ") > 4 * largest:
-            continue
-        found = bigrams(part)
-        for name, template in templates:
-            size = len(found) + len(template)
-            if 2 * min(len(found), len(template)) < least * size:
-                continue
-            score = 2 * len(found & template) / size
-            if score >= least and score > best.get(name, 0):
-                best[name] = score
-    return sorted(best.items(), key=lambda x: (-x[1], x[0]))
+    return list(zip(words, words[1:]))
+
+
+def _parts(text: str) -> set[tuple[int, int]]:
+    """Where the bigrams of each line, of each block between blank lines and of the whole text begin and end."""
+    parts, block, at = set(), 0, 0
+    for line in text.lower().split("\n"):
+        words = len(_WORD.findall(line))
+        parts.add((at, at + words - 1))
+        if not line.strip():
+            parts.add((block, at - 1))
+            block = at
+        at += words
+    return parts | {(block, at - 1), (0, at - 1)}
+
+
+class Notices:
+    """Looks for the notices of ``templates`` whose coefficient is at least ``least``."""
+
+    def __init__(self, templates: dict[str, list[str]], least: float):
+        self.least = least
+        # Licence, bigrams in a row, and the different ones among them.
+        self.templates = [(name, len(b), set(b)) for name, texts in templates.items() for b in map(bigrams, texts)]
+        # What is compared has all shared bigrams itself, so fewer than these cannot reach the coefficient.
+        self.fewest = [len(t) * least / (2 - least) for _, _, t in self.templates]
+        self.bearers = defaultdict(list)
+        for i, (_, _, template) in enumerate(self.templates):
+            for pair in template:
+                self.bearers[pair].append(i)
+
+    def found(self, text: str) -> list[tuple[str, float]]:
+        """Best coefficient per licence among the text's parts and all windows as long as a template."""
+        pairs = bigrams(text)
+        known = [i for i, pair in enumerate(pairs) if pair in self.bearers]
+        shared = Counter(t for pair in {pairs[i] for i in known} for t in self.bearers[pair])
+        likely = [t for t, n in shared.items() if n >= self.fewest[t]]
+        parts = _parts(text) if likely else set()
+        best: dict[str, float] = {}
+        for name, length, template, fewest in [(*self.templates[t], self.fewest[t]) for t in likely]:
+            places = [i for i in known if pairs[i] in template]
+            # A window that begins with another bigram shares no more than the next one that begins with these.
+            starts = {max(min(i, len(pairs) - length), 0) for i in places}
+            for begin, end in parts | {(i, i + length) for i in starts}:
+                if bisect_left(places, end) - bisect_left(places, begin) < fewest:
+                    continue
+                part = set(pairs[begin:end])
+                score = 2 * len(part & template) / (len(part) + len(template))
+                if score >= self.least and score > best.get(name, 0):
+                    best[name] = score
+        return sorted(best.items(), key=lambda x: (-x[1], x[0]))
 
 
 def license_notices(docs: DataFrame, text: str = "text", least: float = 0.8,
                     templates: dict[str, list[str]] | None = None) -> DataFrame:
     """``docs`` with ``license`` (best match or null), ``license_score`` and ``licenses`` (all, best first).
 
-    These replace columns of the same names. Every line, block and whole text is compared with each template
-    whose size allows a coefficient of ``least``. Null and empty texts have no licence.
+    These replace columns of the same names. Each template is compared with every line, every block, the whole
+    text and every run of as many words as it has itself, so a notice may stand among other words. Null and
+    empty texts have no licence.
     """
-    known = [(name, bigrams(t)) for name, texts in (templates or TEMPLATES).items() for t in texts]
+    notices = Notices(templates or TEMPLATES, least)
 
     @F.pandas_udf("array<struct<license:string,score:double>>")
     def scan(texts: pd.Series) -> pd.Series:
-        return pd.Series([notices(t or "", known, least) for t in texts])
+        return pd.Series([notices.found(t or "") for t in texts])
 
     best = F.get("licenses", F.lit(0))
     return (docs.withColumn("licenses", scan(F.col(text)))

@@ -71,6 +71,18 @@ def test_licence_notices(spark):
     assert found == {1: "MIT", 2: None, 3: None, 4: None, 5: "Apache-2.0"}
 
 
+def test_licence_notices_among_other_words(spark):
+    header = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU "
+              "General Public License as published by\n# the Free Software Foundation, either version 3 of the License, or"
+              "\n# (at your option) any later version.\n#\n")
+    rows = [(1, f"# {prose(1, 12)}\n# Copyright (C) 2020 Jane Doe\n#\n{header}# {prose(2, 30)}\nimport os\n"),
+            (2, "Copyright 2020 Jane Doe. Released under the MIT License."),
+            (3, "This page is released under the MIT License, so feel free to copy it."),
+            (4, f"{prose(3)} the license of the driver {prose(4)}")]
+    found = {r.doc_id: r.license for r in license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: "GPL-3.0", 2: "MIT", 3: "MIT", 4: None}
+
+
 def test_chats_read_back_whatever_they_quote(spark):
     # Made-up turns; some quote control strings and escapes.
     turns = [(1, 0, "user", "<|end|>\n &0; &amp; </s>"), (1, 1, "assistant", "[INST] <<|||> &amp;0;"),
