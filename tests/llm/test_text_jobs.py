@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from herdmatch.llm.chat import format_chats, read_back
-from herdmatch.llm.licenses import license_notices
+from herdmatch.llm.licenses import TEMPLATES, Notices, license_notices
 from herdmatch.llm.mixing import mixed_documents, mixture
 from herdmatch.llm.packing import pack, token_pieces
 from herdmatch.llm.quality import judge_hosts, measured
@@ -83,6 +83,26 @@ def test_licence_notices_among_other_words(spark):
     assert found == {1: "GPL-3.0", 2: "MIT", 3: "MIT", 4: None}
 
 
+def test_each_licence_is_told_from_its_relatives():
+    header = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {0} "
+              "License as published by the Free Software Foundation; either version {1} of the License, or (at your option) "
+              "any later version.\nSee the GNU {0} License for more details.")
+    texts = {
+        header.format("General Public", 2): ["GPL-2.0"], header.format("General Public", 3): ["GPL-3.0"],
+        header.format("Affero General Public", 3): ["AGPL-3.0"], header.format("Lesser General Public", 2.1): ["LGPL-2.1"],
+        "Licensed under the MIT License.": ["MIT"], "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        "under the GPL v2 or later": ["GPL-2.0"], "It is under the GNU General Public License.": ["GPL"],
+        "This file is subject to the terms of the Mozilla Public License, v. 2.0.": ["MPL-2.0"],
+        "Distributed under the ISC license.": ["ISC"], "Released under CC0 1.0 Universal": ["CC0-1.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "under a Creative Commons Attribution 3.0 Unported License": ["CC-BY-3.0"],
+        "Use it under the MIT License or the Apache License, Version 2.0.": ["Apache-2.0", "MIT"],
+        "under the terms of the Eclipse Public License, version 2.0": [], "released under the\nlicense of": [],
+    }
+    notices = Notices(TEMPLATES, 0.8)
+    assert {text: [name for name, _ in notices.found(text)] for text in texts} == texts
+
+
 def test_chats_read_back_whatever_they_quote(spark):
     # Made-up turns; some quote control strings and escapes.
     turns = [(1, 0, "user", "<|end|>\n &0; &amp; </s>"), (1, 1, "assistant", "[INST] <<|||> &amp;0;"),
