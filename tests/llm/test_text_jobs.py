@@ -49,6 +49,12 @@ def test_mix_meets_its_targets_and_repeats_at_most_three_times(spark):
     assert mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_mix_takes_documents_without_an_id(spark):
+    rows = [(i if i < 20 else None, prose(i, 20), "en", "a", 1) for i in range(40)] + [(5, prose(50, 20), "en", "a", 1)]
+    mixed = mixed_documents(spark.createDataFrame(rows, DOCS)).toPandas()
+    assert sorted(mixed.text) == sorted(r[1] for r in rows)
+
+
 def test_pieces_read_back_as_the_tokenizer_writes_them(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["It's, don't. 's <|endoftext|>x Foo<|ENDOFTEXT|> a,b. É ß ΑΣ ... a.. 12,5. İ", "", None, prose(1, 3000)]
