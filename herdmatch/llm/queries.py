@@ -7,11 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from herdmatch.llm.divergence import source_divergence
 from herdmatch.llm.embeddings import linked_vectors
 from herdmatch.llm.licenses import license_notices
 from herdmatch.llm.mixing import mixture
 from herdmatch.llm.packing import pack, token_pieces
 from herdmatch.llm.quality import judge_hosts
+from herdmatch.llm.shared_lines import drop_shared_lines
 from herdmatch.llm.simhash import near_duplicates
 from herdmatch.llm.substring_dedup import remove_repeated_passages
 from herdmatch.llm.suffix_dedup import remove_repeated_bytes
@@ -78,3 +80,14 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or by its likeness to allowed and blocked ones."""
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
     return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def source_word_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which words set each apart."""
+    return source_divergence(_documents(spark, folder, "lang", "source", "text"))
+
+
+def without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without lines that three documents or more share."""
+    cut = drop_shared_lines(_documents(spark, folder, "doc_id", "text"))
+    return cut.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
