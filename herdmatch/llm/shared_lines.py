@@ -96,9 +96,12 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, b
         runs.add(lines.where(F.col("batch") == number).groupBy(*LINE).agg(F.max("doc").alias("owner")))
 
     owned = runs.lines().withColumnRenamed("owner", "doc")
-    repeats = stored(lines.drop("batch").join(owned, [*LINE, "doc"], "left_anti"))
-    shared = repeats.groupBy(*LINE).agg(F.count_distinct("doc").alias("others")).where(F.col("others") >= min_docs - 1)
-    dropped = (repeats.join(shared, LINE, "left_semi").groupBy("doc", "body")
+    # A line that very many documents hold is dealt to as many as 64 tasks.
+    repeats = stored(lines.drop("batch").join(owned, [*LINE, "doc"], "left_anti")
+                     .withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(64))))
+    shared = (repeats.groupBy(*LINE).agg(F.count_distinct("doc").alias("others"), F.collect_set("part").alias("parts"))
+              .where(F.col("others") >= min_docs - 1).select(*LINE, F.explode("parts").alias("part")))
+    dropped = (repeats.join(shared, [*LINE, "part"], "left_semi").groupBy("doc", "body")
                .agg(F.collect_set("at").alias("_dropped")))
 
     names = [c for c in docs.columns if c not in ("n_lines", "n_dropped", "kept")]
