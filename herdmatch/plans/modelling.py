@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdmatch.functions.labels import PROBABILITY_COLUMNS
-from herdmatch.operators import boosting, evaluation, features, recommend, sampling, validation
+from herdmatch.operators import (boosting, comparison, evaluation, features, importance, recommend, sampling,
+                                 validation)
 from herdmatch.plans.workspace import Workspace
 
 
@@ -149,6 +150,20 @@ def model_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("agreement", F.col("n_agree") / F.col("n_pairs")))
 
 
+def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out metrics of the boosted trees beside a random forest and a support vector machine, stored."""
+    ws = _ws(spark, data_dir)
+    return ws.stored("model_comparison", lambda: comparison.compare_models(
+        ws.balanced, ws.matrix.where("in_test"), _scored_pairs(ws, test_only=True)))
+
+
+def condition_and_trait_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much accuracy the model loses on the test pairs once a condition or trait is shuffled."""
+    ws = _ws(spark, data_dir)
+    test = ws.matrix.where("in_test").drop("in_test")
+    return ws.stored("feature_importance", lambda: importance.feature_importance(test, ws.encoding, ws.model))
+
+
 def save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score test pairs with the model in memory and with its stored copy read in a new session."""
     ws = _ws(spark, data_dir)
