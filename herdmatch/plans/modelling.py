@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from herdmatch.functions.labels import PROBABILITY_COLUMNS
-from herdmatch.operators import (boosting, comparison, evaluation, features, importance, recommend, sampling,
-                                 validation)
+from herdmatch.operators import (boosting, candidates, comparison, evaluation, features, importance, neighbours,
+                                 recommend, sampling, validation)
 from herdmatch.plans.workspace import Workspace
 
 
@@ -100,6 +100,15 @@ def standin_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The boosted model ------------------------------------------------------------
 
+def nearest_training_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest training pairs of the same label for every training pair."""
+    ws = _ws(spark, data_dir)
+    columns = importance.feature_columns(ws.encoding)
+    site = [i for name, places in columns.items() if name in candidates.CONDITION_COLUMNS for i in places]
+    traits = [i for name, places in columns.items() if name not in candidates.CONDITION_COLUMNS for i in places]
+    return neighbours.same_label_neighbours(ws.matrix.where("NOT in_test"), site, traits)
+
+
 def balanced_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training vectors with SMOTE rows so every label is as large as the largest."""
     return _ws(spark, data_dir).balanced

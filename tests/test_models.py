@@ -75,3 +75,29 @@ def test_zoning_recovers_separated_blobs(spark):
     assert [r.region_id for r in zoning.unzoned_regions(joined).collect()] == [9999]
     for b in range(4):
         assert {zones[1000 * (b + 1) + i] for i in range(30)} == {b}
+
+
+def _regions(spark, measures):
+    rows = [(i, *map(float, m[:4]), "Hot", "Clay", *map(float, m[4:]), "High", "Low") for i, m in enumerate(measures)]
+    return spark.createDataFrame(rows, "region_id bigint, temperature double, humidity double, rainfall double, wind_speed double, "
+                                 "season_trend string, soil_type string, altitude double, vegetation_index double, "
+                                 "disease_risk string, water_availability string")
+
+
+def test_zones_do_not_depend_on_partitioning_and_are_settled(spark):
+    draw = np.random.default_rng(11)
+    joined = _regions(spark, draw.uniform(0, 1, (700, 6)))
+    found = [dict(map(tuple, zoning.climate_zones(joined.repartition(n), sample=200).select("region_id", "climate_cluster").collect()))
+             for n in (1, 5)]
+    assert found[0] == found[1] and set(found[0].values()) == {0, 1, 2, 3}
+    z = zoning.zone_features(joined).toPandas().sort_values("region_id").to_numpy()[:, 1:]
+    place = np.array([found[0][i] for i in range(700)])
+    means = np.array([z[place == c].mean(axis=0) for c in range(4)])
+    assert (((z[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == place).all()
+    assert [np.flatnonzero(place == c)[0] for c in range(4)] == sorted(np.flatnonzero(place == c)[0] for c in range(4))
+
+
+def test_few_distinct_regions_give_few_zones(spark):
+    zones = zoning.climate_zones(_regions(spark, [[1] * 6, [2] * 6] * 5)).collect()
+    assert {r.climate_cluster for r in zones} == {0, 1}
+    assert zoning.climate_zones(_regions(spark, [[1] * 6]).limit(0)).count() == 0
