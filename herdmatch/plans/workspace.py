@@ -27,7 +27,7 @@ from pyspark.errors import AnalysisException
 from herdmatch.operators import (boosting, candidates, evaluation, features, oversampling, rules,
                                  sampling, snapshots, zoning)
 from herdmatch.sources.scratch import checkpoint_root
-from herdmatch.sources.tables import SCHEMAS, Tables, table_path
+from herdmatch.sources.tables import SCHEMAS, Tables, input_files, table_path
 
 # Bumped whenever a stored intermediate changes meaning, so old outputs are
 # never read back by newer code.
@@ -38,19 +38,6 @@ LAYOUT_VERSION = "2"
 MODEL_INPUTS = ("region_climate", "region_sites", "breed_traits")
 
 
-def input_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """Path, size and time of every file at ``path``, in whatever store Spark reads it from."""
-    root = spark._jvm.org.apache.hadoop.fs.Path(path)
-    store = root.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not store.exists(root):
-        return []
-    found, files = [], store.listFiles(root, True)
-    while files.hasNext():
-        file = files.next()
-        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
-    return sorted(found)
-
-
 def input_fingerprint(spark: SparkSession, data_dir: str, names: Iterable[str]) -> str:
     """Short hash of the named input tables' files, so that changed inputs never reuse older results."""
     files = [input_files(spark, table_path(data_dir, name)) for name in sorted(names)]
