@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from herdmatch.sources.scratch import stored
 
 ORDER, SMOOTHING = 5, 4.0
-# The models are fitted to at most SAMPLE labelled URLs of at most LONGEST characters and keep the GRAMS most frequent
-# character sequences, so that they can be sent to every task.
-SAMPLE, LONGEST, GRAMS = 20_000, 500, 100_000
+PIECE = 256
 _START, _END = "\u0002", "\u0003"
 
 
@@ -38,11 +36,17 @@ def fitting_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def _grams(urls: DataFrame, *keep: str) -> DataFrame:
-    """Every character with up to ``ORDER - 1`` characters before it: ``gram``, once for each length."""
+    """Every character with up to ``ORDER - 1`` characters before it: ``gram``, once for each length.
+
+    URLs are first cut into pieces, so that the work grows with their length and no row repeats a long one.
+    """
     padded = F.concat(F.lit(_START * (ORDER - 1)), F.col("url"), F.lit(_END))
-    at = F.explode(F.sequence(F.lit(ORDER), F.length("url") + ORDER)).alias("_at")
-    return (urls.select(*keep, padded.alias("_padded"), at)
-            .select(*keep, F.substring("_padded", F.col("_at") - (ORDER - 1), F.lit(ORDER)).alias("_longest"))
+    start = F.explode(F.sequence(F.lit(1), F.length("url") + 1, F.lit(PIECE))).alias("_start")
+    pieces = (urls.select(*keep, padded.alias("_padded"), start)
+              .select(*keep, F.substring("_padded", F.col("_start"), F.lit(PIECE + ORDER - 1)).alias("_piece")))
+    at = F.explode(F.sequence(F.lit(1), F.length("_piece") - ORDER + 1)).alias("_at")
+    return (pieces.select(*keep, "_piece", at)
+            .select(*keep, F.substring("_piece", F.col("_at"), F.lit(ORDER)).alias("_longest"))
             .select(*keep, F.explode(F.array(*[F.substring("_longest", 1 + ORDER - n, n) for n in range(1, ORDER + 1)]))
                     .alias("gram")))
 
@@ -54,8 +58,7 @@ def fit_models(labelled: DataFrame) -> DataFrame:
     difference under the longest known context.
     """
     yes, no = (F.sum((F.col("accepted") == flag).cast("long")) for flag in (True, False))
-    counts = stored(_grams(labelled, "accepted").groupBy("gram").agg(yes.alias("yes"), no.alias("no"))
-              .orderBy((F.col("yes") + F.col("no")).desc(), F.length("gram"), "gram").limit(GRAMS))
+    counts = stored(_grams(labelled, "accepted").groupBy("gram").agg(yes.alias("yes"), no.alias("no")))
     contexts = counts.groupBy(F.expr("left(gram, length(gram) - 1)").alias("context")).agg(
         F.sum("yes").alias("all_yes"), F.sum("no").alias("all_no"))
     joined = (counts.withColumn("context", F.expr("left(gram, length(gram) - 1)")).join(contexts, "context")
@@ -76,10 +79,12 @@ def fit_models(labelled: DataFrame) -> DataFrame:
 
 
 def url_scores(urls: DataFrame, models: DataFrame) -> DataFrame:
-    """Log-likelihood difference per character of each distinct ``url``."""
-    # At most GRAMS rows of a few characters and a number.
-    return (_grams(urls, "url").join(F.broadcast(models), "gram", "left").groupBy("url")
-            .agg((F.coalesce(F.sum("gain"), F.lit(0.0)) / (F.length("url") + 1)).alias("score")))
+    """``key`` (MD5 of the URL) and log-likelihood difference per character of each distinct ``url``."""
+    keyed = urls.select("url", F.struct(F.md5("url").alias("key"), F.length("url").alias("n")).alias("_key"))
+    times = _grams(keyed, "_key").groupBy("_key", "gram").agg(F.count("*").alias("times"))
+    return (times.join(models, "gram", "left").groupBy("_key")
+            .agg(F.coalesce(F.sum(F.col("gain") * F.col("times")), F.lit(0.0)).alias("sum"))
+            .select("_key.key", (F.col("sum") / (F.col("_key.n") + 1)).alias("score")))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url") -> DataFrame:
@@ -88,18 +93,19 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url") -> Dat
     ``rules`` map host and start of path to ``allow`` or ``block``; the longest that fits decides. Other URLs are
     blocked if they look more like blocked than like allowed ones: their score, the difference of the models'
     log-likelihoods per character, is below the point between both groups' means, weighted by their spread, on
-    labelled URLs held out from fitting. Null URLs are blocked. Without URLs of both kinds the rest is allowed.
+    labelled URLs held out from fitting. All other labelled URLs are fitted, whole. Null URLs are blocked. Without URLs
+    of both kinds the rest is allowed.
     """
     host, path = host_and_path(F.col(url))
     decided = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
     ruled = (pages.withColumns({"host": host, "path": path}).withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
              .withColumn("_ruled", F.element_at(decided, F.col("rule"))).withColumn("_url", F.col(url)))
-    labelled = stored(ruled.where("rule IS NOT NULL").where(F.length("_url") <= LONGEST)
-                .select(F.col("_url").alias("url"), (F.col("_ruled") == "allow").alias("accepted")).distinct()
-                .orderBy(F.xxhash64("url"), "url").limit(SAMPLE))
+    labelled = stored(ruled.where("rule IS NOT NULL")
+                      .select(F.col("_url").alias("url"), (F.col("_ruled") == "allow").alias("accepted")).distinct())
     held_out = F.pmod(F.xxhash64("url", F.lit(1)), F.lit(4)) == 0
     models = stored(fit_models(labelled.where(~held_out)))
-    tested = url_scores(labelled.where(held_out), models).join(labelled, "url").groupBy("accepted").agg(
+    tested = url_scores(labelled.where(held_out), models).join(
+        labelled.select(F.md5("url").alias("key"), "accepted"), "key").groupBy("accepted").agg(
         F.avg("score").alias("mean"), F.stddev_pop("score").alias("spread")).collect()
     by_kind = {r["accepted"]: (r["mean"], r["spread"] + 1e-9) for r in tested}
     limit = float("-inf")
@@ -107,6 +113,7 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url") -> Dat
         (good, wide), (bad, narrow) = by_kind[True], by_kind[False]
         limit = (good * narrow + bad * wide) / (wide + narrow)
     others = url_scores(ruled.where("rule IS NULL AND _url IS NOT NULL").select(F.col("_url").alias("url")).distinct(), models)
-    return (ruled.drop("score", "verdict").join(others.withColumnRenamed("url", "_scored"), F.col("_url") == F.col("_scored"), "left")
+    wanted = F.when(F.col("rule").isNull(), F.md5("_url"))
+    return (ruled.drop("score", "verdict").join(others.withColumnRenamed("key", "_scored"), wanted == F.col("_scored"), "left")
             .withColumn("verdict", F.coalesce("_ruled", F.when(F.col("score") >= limit, "allow").otherwise("block")))
             .drop("_ruled", "_url", "_scored"))

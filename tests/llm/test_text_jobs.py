@@ -12,7 +12,7 @@ from herdmatch.llm.licenses import TEMPLATES, Notices, license_notices
 from herdmatch.llm.mixing import mixed_documents, mixture
 from herdmatch.llm.packing import pack, token_pieces
 from herdmatch.llm.quality import judge_hosts, measured
-from herdmatch.llm.urls import judge_urls
+from herdmatch.llm.urls import _grams, judge_urls
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -138,6 +138,24 @@ def test_urls_follow_rules_and_then_their_likeness(spark):
     assert judge_urls(empty, {"org/": "allow"}).count() == 0
 
 
+def test_very_long_urls_are_read_whole(spark):
+    urls = ["https://a.org/" + "good/" * 16_000, "https://b.biz/" + "bad/" * 16_000, "https://c.net/x" + "good/" * 16_000,
+            "https://c.net/x" + "bad/" * 16_000]
+    urls += [f"https://a{i}.org/good/{i}" for i in range(40)] + [f"https://b{i}.biz/bad/{i}" for i in range(40)]
+    pages = spark.createDataFrame([(i, u, "own") for i, u in enumerate(urls)], "page_id long, url string, score string")
+    found = judge_urls(pages, {"org/": "allow", "biz/": "block"})
+    assert found.columns == ["page_id", "url", "host", "path", "rule", "score", "verdict"]
+    assert [r.verdict for r in found.orderBy("page_id").limit(4).collect()] == ["allow", "block", "allow", "block"]
+
+
+def test_grams_hold_every_character_once(spark):
+    url = "".join(chr(97 + i % 23) for i in range(700)) + "é"
+    for text in (url, url[:256], url[:255], ""):
+        grams = [r.gram for r in _grams(spark.createDataFrame([(text,)], "url string")).collect()]
+        padded = "\u0002" * 4 + text + "\u0003"
+        assert sorted(grams) == sorted(padded[i - n:i] for i in range(5, len(padded) + 1) for n in range(1, 6))
+
+
 def test_stages_keep_clean_documents_and_columns(spark, tmp_path):
     rows = [(i, prose(i, 120), "en", f"s{i % 3}", 1) for i in range(40)]
     rows += [(50, rows[0][1], "en", "s0", 1), (51, None, None, None, None), (52, "short", "en", "s1", 5)]
