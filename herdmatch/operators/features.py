@@ -2,10 +2,10 @@
 
 The encoding is fitted on training pairs only: a mean and population standard
 deviation per numeric feature (one aggregation) and the sorted distinct
-normalised values of each categorical feature (one small distinct). Both are
-statistics of bounded size that reach the driver; encoding itself is a single
-projection that builds an ``array<double>`` from column expressions, so it
-runs JVM-side in the same stage as whatever produced the rows.
+normalised values of each categorical feature (one small distinct). Both reach
+the driver. Encoding takes one expression per feature, however many levels it
+has. Regions, scenarios and breeds are encoded before they are paired, so a
+pair only joins the finished parts of its vector.
 """
 
 from __future__ import annotations
@@ -25,11 +25,6 @@ CATEGORICAL_FEATURES = ["season_trend", "soil_type", "disease_risk", "water_avai
                         "feed_requirement"]
 EXCLUDED_COLUMNS = ["region_id", "breed_id", "breed_name", "suitability_label"]
 
-# Guard on the learned vocabulary: categories are short code lists, so a
-# larger vocabulary means free text leaked into a category column.
-MAX_LEVELS = 10_000
-
-
 def infer_roles(schema: T.StructType, excluded: list[str] = EXCLUDED_COLUMNS) -> list[tuple[str, str, int | None]]:
     """``(column, role, ordinal)`` for each column: excluded, numeric or categorical.
 
@@ -77,43 +72,53 @@ class Encoding:
     def feature_names(self) -> list[str]:
         return [n for n, _, _ in self.numeric] + [f"{f}={v}" for f, vs in self.levels for v in vs]
 
-    def vector(self, normalised: dict[str, str] | None = None) -> Column:
-        """``array<double>`` of scaled numerics then level indicators, from raw columns.
-
-        ``normalised`` maps a categorical feature to a column already holding
-        its normalised text; other categoricals are normalised here.
+    def _runs(self, columns: list[str]) -> list[tuple[int, int]]:
+        """First and last place, in the order of the vector, of neighbouring features that ``columns`` hold."""
+        names = [n for n, _, _ in self.numeric] + [n for n, _ in self.levels]
+        runs: list[tuple[int, int]] = []
+        for i in (i for i, name in enumerate(names) if name in columns):
+            if runs and runs[-1][1] == i - 1:
+                runs[-1] = (runs[-1][0], i)
+            else:
+                runs.append((i, i))
+        return runs
+
+    def with_parts(self, df: DataFrame) -> DataFrame:
+        """Add the parts of the vector that ``df`` has the features for, as ``_part_<first>_<last>``.
+
+        A null number gives a null entry; a null, empty or unknown category gives zeros.
         """
-        normalised = normalised or {}
-        parts = []
-        for name, mean, std in self.numeric:
-            x = F.col(name).cast("double")
-            parts.append((x - F.lit(mean)) / F.lit(std) if std != 0 else F.when(x.isNotNull(), F.lit(0.0)))
-        for name, values in self.levels:
-            norm = F.col(normalised[name]) if name in normalised else normalise(F.col(name))
-            for v in values:
-                parts.append(F.when(norm == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)))
-        return F.array(*parts)
-
-    def with_normalised(self, df: DataFrame) -> DataFrame:
-        """Add ``_norm_<feature>`` for each categorical feature ``df`` has.
-
-        Called on each side before pairing, so text is normalised once per
-        region, scenario or breed rather than once per pair.
-        """
-        return df.withColumns({f"_norm_{name}": normalise(F.col(name))
-                               for name, _ in self.levels if name in df.columns})
+        width = len(self.numeric)
+        at = {name: F.coalesce(F.array_position(F.lit(levels), normalise(F.col(name))), F.lit(0)).cast("int") if levels else F.lit(0)
+              for name, levels in self.levels if name in df.columns}
+
+        def piece(i: int) -> Column:
+            if i < width:
+                name, mean, std = self.numeric[i]
+                x = F.col(name).cast("double")
+                return F.array((x - F.lit(mean)) / F.lit(std) if std != 0 else F.when(x.isNotNull(), F.lit(0.0)))
+            name, levels = self.levels[i - width]
+            place, zero = F.col(f"_at_{name}"), F.lit(0.0)
+            return F.when(place == 0, F.array_repeat(zero, len(levels))).otherwise(F.concat(
+                F.array_repeat(zero, place - 1), F.array(F.lit(1.0)), F.array_repeat(zero, F.lit(len(levels)) - place)))
+
+        parts = {f"_part_{a}_{b}": F.concat(*[piece(i) for i in range(a, b + 1)]) for a, b in self._runs(df.columns)}
+        return df.withColumns({f"_at_{name}": place for name, place in at.items()}).withColumns(parts).drop(*[f"_at_{n}" for n in at])
 
     def encode(self, df: DataFrame, out: str = "features") -> DataFrame:
-        """``df`` with the feature vector added as ``out``.
+        """``df`` with the feature vector, an ``array<double>``, added as ``out``.
 
-        Each categorical is normalised once per row into a helper column (or
-        taken from one :meth:`with_normalised` already added), instead of once
-        per one-hot level; the vector is then one projection.
+        Parts that :meth:`with_parts` has added before are joined; without any, they are made here.
         """
-        helpers = {name: f"_norm_{name}" for name, _ in self.levels}
-        missing = {h: normalise(F.col(n)) for n, h in helpers.items() if h not in df.columns}
-        with_norm = df.withColumns(missing)
-        return with_norm.withColumn(out, self.vector(helpers)).drop(*helpers.values())
+        if not part_columns(df):
+            df = self.with_parts(df)
+        parts = part_columns(df)
+        return df.withColumn(out, F.concat(*sorted(parts, key=lambda p: int(p.split("_")[2])))).drop(*parts)
+
+
+def part_columns(df: DataFrame) -> list[str]:
+    """Columns of ``df`` that hold parts of a feature vector."""
+    return [c for c in df.columns if c.startswith("_part_")]
 
 
 def scaling_stats(train: DataFrame, numeric: list[str] = NUMERIC_FEATURES) -> DataFrame:
@@ -130,21 +135,18 @@ def scaling_stats(train: DataFrame, numeric: list[str] = NUMERIC_FEATURES) -> Da
 
 def category_level_table(train: DataFrame, categorical: list[str] = CATEGORICAL_FEATURES) -> DataFrame:
     """Distinct normalised non-empty values per categorical feature ``(feature, level)``."""
-    entries = [F.struct(F.lit(c).alias("feature"), normalise(F.col(c)).alias("level"))
-               for c in categorical]
-    long = train.select(F.explode(F.array(*entries)).alias("kv")).select("kv.*")
-    return long.where(F.col("level").isNotNull() & (F.col("level") != "")).distinct()
+    entries = [F.struct(F.lit(c).alias("feature"), F.col(c).alias("level")) for c in categorical]
+    # Spellings are gathered first, so that each is normalised once.
+    long = train.select(F.explode(F.array(*entries)).alias("kv")).select("kv.*").distinct()
+    return long.select("feature", normalise(F.col("level")).alias("level")).where("level <> ''").distinct()
 
 
 def fit_encoding(train: DataFrame, numeric: list[str] = NUMERIC_FEATURES,
                  categorical: list[str] = CATEGORICAL_FEATURES) -> Encoding:
     """Fit scaling statistics and levels on training rows (two small jobs)."""
     stats = {r["feature"]: (r["mean"], r["std"]) for r in scaling_stats(train, numeric).collect()}
-    level_rows = category_level_table(train, categorical).limit(MAX_LEVELS + 1).collect()
-    if len(level_rows) > MAX_LEVELS:
-        raise ValueError("category vocabulary too large; free text in a category column?")
     by_feature: dict[str, list[str]] = {c: [] for c in categorical}
-    for r in level_rows:
+    for r in category_level_table(train, categorical).collect():
         by_feature[r["feature"]].append(r["level"])
     # Spark orders strings by UTF-8 bytes, which is code point order.
     levels = [(c, sorted(by_feature[c], key=lambda s: s.encode("utf-8"))) for c in categorical]

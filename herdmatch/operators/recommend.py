@@ -17,7 +17,7 @@ from herdmatch.operators.boosting import BoostedModel, probability_column
 from herdmatch.operators.evaluation import with_stars
 from herdmatch.operators.candidates import (BREED_COLUMNS, SITE_JOIN_COLUMNS, ZONE_MEASURES,
                                             clean_breeds, distinct_lookups, pair_with_breeds)
-from herdmatch.operators.features import Encoding
+from herdmatch.operators.features import Encoding, part_columns
 from herdmatch.operators.rules import top_per_key
 
 # Breeds listed for a lookup that leaves top_n empty.
@@ -60,8 +60,8 @@ def score(pairs: DataFrame, encoding: Encoding, model: BoostedModel,
 def region_rankings(regions: DataFrame, breeds: DataFrame, encoding: Encoding,
                     model: BoostedModel, n: int) -> DataFrame:
     """Top ``n`` scorable breeds per complete region by ``suitability_score``, ties by breed_id."""
-    pairs = pair_with_breeds(encoding.with_normalised(complete_regions(regions).select(*SITE_JOIN_COLUMNS)),
-                             encoding.with_normalised(scorable_breeds(breeds)))
+    pairs = pair_with_breeds(encoding.with_parts(complete_regions(regions).select(*SITE_JOIN_COLUMNS)),
+                             encoding.with_parts(scorable_breeds(breeds)))
     return top_per_key(score(pairs, encoding, model), "region_id", "suitability_score", n) \
         .select("region_id", "rank", *RECOMMENDATION_COLUMNS)
 
@@ -108,14 +108,14 @@ def scenario_pairs(scenarios: DataFrame, breeds: DataFrame,
                    encoding: Encoding | None = None) -> DataFrame:
     """Valid scenarios' cleaned conditions paired with every scorable breed.
 
-    With ``encoding``, category text is normalised on each side before the
-    pairing (helper columns that :meth:`Encoding.encode` picks up).
+    With ``encoding``, each side is encoded before the pairing, in columns
+    that :meth:`Encoding.encode` joins.
     """
     conditions = scenarios.where(F.col("valid")).select("request_id", *SITE_JOIN_COLUMNS[1:])
     breeds = scorable_breeds(breeds)
     if encoding is not None:
-        conditions, breeds = encoding.with_normalised(conditions), encoding.with_normalised(breeds)
-    helpers = [c for c in conditions.columns + breeds.columns if c.startswith("_norm_")]
+        conditions, breeds = encoding.with_parts(conditions), encoding.with_parts(breeds)
+    helpers = part_columns(conditions) + part_columns(breeds)
     return pair_with_breeds(conditions, breeds) \
         .select("request_id", *SITE_JOIN_COLUMNS[1:], *BREED_COLUMNS, *helpers)
 

@@ -176,7 +176,7 @@ def condition_and_trait_importance(spark: SparkSession, data_dir: str) -> DataFr
 def save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score test pairs with the model in memory and with its stored copy read in a new session."""
     ws = _ws(spark, data_dir)
-    test = ws.split.where(F.col("in_test"))
+    test = ws.split_pairs.where(F.col("in_test"))
     before = recommend.score(test, ws.encoding, ws.model) \
         .select("region_id", "breed_id", F.col("p_best_fit").alias("p_best_fit_before"))
     fresh = spark.newSession()

@@ -31,7 +31,7 @@ from herdmatch.sources.tables import SCHEMAS, Tables, input_files, table_path
 
 # Bumped whenever a stored intermediate changes meaning, so old outputs are
 # never read back by newer code.
-LAYOUT_VERSION = "2"
+LAYOUT_VERSION = "3"
 
 
 # What the stored tables, the encoding and the model are made from.
@@ -139,20 +139,24 @@ class Workspace:
 
     @cached_property
     def split(self) -> DataFrame:
-        """Eligible labelled pairs (feature columns kept) with the ``in_test`` flag, stored."""
-        cols = candidates.GRID_COLUMNS + ["suitability_label"]
-
+        """Keys and label of every eligible pair with the ``in_test`` flag, stored."""
         def build() -> DataFrame:
             # The split reads the labelled pairs three times (label counts,
             # bucket counts, flagging); keep them for the duration of the write.
-            pairs = self.labelled.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
-            return _Persisted(sampling.stratified_split(pairs), pairs)
+            pairs = (self.labelled.where(sampling.is_eligible()).select("region_id", "breed_id", "suitability_label")
+                     .persist(StorageLevel.MEMORY_AND_DISK))
+            return _Persisted(sampling.stratified_split(pairs, numeric=[]), pairs)
 
         return self.stored("split", build)
 
+    @cached_property
+    def split_pairs(self) -> DataFrame:
+        """The split with the conditions and traits of each pair."""
+        return self.split.join(self.stored_regions, "region_id").join(self.breeds, "breed_id")
+
     @cached_property
     def train_rows(self) -> DataFrame:
-        return self.split.where(~F.col("in_test"))
+        return self.split_pairs.where(~F.col("in_test"))
 
     @cached_property
     def encoding(self) -> features.Encoding:
@@ -169,8 +173,10 @@ class Workspace:
     @cached_property
     def matrix(self) -> DataFrame:
         """Every eligible pair's feature vector with its flag and label."""
-        return self.encoding.encode(self.split).select(
-            "region_id", "breed_id", "in_test", "suitability_label", "features")
+        sites, breeds = (self.encoding.with_parts(side) for side in (self.stored_regions, self.breeds))
+        pairs = (self.split.join(sites.select("region_id", *features.part_columns(sites)), "region_id")
+                 .join(breeds.select("breed_id", *features.part_columns(breeds)), "breed_id"))
+        return self.encoding.encode(pairs).select("region_id", "breed_id", "in_test", "suitability_label", "features")
 
     @cached_property
     def standin_scored(self) -> DataFrame:
