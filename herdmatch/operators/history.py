@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from herdmatch.functions.text import nan_to_null
 from herdmatch.operators.candidates import clean_breeds, pair_with_breeds
-from herdmatch.operators.rules import label_for
+from herdmatch.operators.rules import is_wet, label_for, temperature_band
 from herdmatch.operators.snapshots import CLIMATE_ORDER
 
 _RULE_CLIMATE = ["temperature", "humidity", "rainfall"]
@@ -29,9 +29,9 @@ def last_two_readings(readings: DataFrame) -> DataFrame:
 def label_changes(readings: DataFrame, sites_now: DataFrame, breeds: DataFrame) -> DataFrame:
     """(region, breed) pairs whose label differs between the previous and current reading.
 
-    Both readings are combined with the region's current site record and
-    every breed on the same row, so each pair gets both labels in one
-    projection with no further shuffle.
+    Regions whose readings the rule does not tell apart cannot change a label and go first. The others'
+    readings are combined with the current site record and every breed on the same row, so each pair gets both
+    labels in one projection with no further shuffle.
     """
     two = last_two_readings(readings)
     sites = sites_now.select("region_id", "disease_risk", "water_availability")
@@ -41,6 +41,9 @@ def label_changes(readings: DataFrame, sites_now: DataFrame, breeds: DataFrame)
         F.col("cur.reading_id").alias("current_reading_id"),
         *[nan_to_null(F.col(f"prev.{c}")).alias(f"prev_{c}") for c in _RULE_CLIMATE],
         *[nan_to_null(F.col(f"cur.{c}")).alias(f"cur_{c}") for c in _RULE_CLIMATE])
+    before, now = (F.struct(temperature_band(F.col(f"{when}_temperature")), is_wet(F.col(f"{when}_humidity"), F.col(f"{when}_rainfall")))
+                   for when in ("prev", "cur"))
+    rows = rows.where(before != now)
     pairs = pair_with_breeds(rows, clean_breeds(breeds))
     labelled = pairs.withColumns({
         "previous_label": label_for(*[F.col(f"prev_{c}") for c in _RULE_CLIMATE]),

@@ -8,11 +8,12 @@ Exact neighbour search is quadratic in a label's size, so each label is
 dealt into blocks of at most ``block_size`` rows (by an md5 rank, sizes differ
 by at most one) and neighbours are searched within the block. With one block
 per label this is exact SMOTE; with more it is the documented approximation.
-Blocks are groups of ``applyInPandas``, so work per task is bounded by
-``block_size`` whatever the data size, and a label that holds most rows is
-spread over many tasks. Draws come from a generator seeded by
-``(seed, label, block)`` over rows sorted by key, so results do not depend
-on partitioning.
+A block that must make very many rows, as those of a rare label do, makes them
+in chunks, each from its own copy of the block. A group of ``applyInPandas``
+is one chunk, so it reads at most ``block_size`` rows and makes at most
+``chunk_size``, and every label is spread over many tasks. Draws come from a
+generator seeded by ``(seed, label, block, chunk)`` over rows sorted by key, so
+results do not depend on partitioning.
 """
 
 from __future__ import annotations
@@ -44,19 +45,17 @@ def nearest_in_block(x: np.ndarray, k: int) -> np.ndarray:
     return out
 
 
-def _synthesise(seed: int, neighbours: int):
+def _synthesise(seed: int, neighbours: int, chunk_size: int):
     def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        label, block = int(key[0]), int(key[1])
-        need = int(pdf["_need"].iloc[0])
-        if need <= 0:
-            return pd.DataFrame(columns=["source", "region_id", "breed_id", "suitability_label", "features"])
+        label, block, chunk = map(int, key)
+        need = min(chunk_size, int(pdf["_need"].iloc[0]) - chunk * chunk_size)
         pdf = pdf.sort_values(["region_id", "breed_id"])
         x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
         k = min(neighbours, len(x) - 1)
         if k < 1:
             raise ValueError(f"label {label} has a single training row; SMOTE needs two")
         nn = nearest_in_block(x, k)
-        rng = np.random.default_rng([seed, label, block])
+        rng = np.random.default_rng([seed, label, block, chunk])
         base = rng.integers(0, len(x), need)
         pick = nn[base, rng.integers(0, k, need)]
         u = rng.random(need)[:, None]
@@ -67,7 +66,7 @@ def _synthesise(seed: int, neighbours: int):
 
 
 def smote_balance(train: DataFrame, enabled: bool = True, block_size: int = 4096,
-                  neighbours: int = 5, seed: int = 42) -> DataFrame:
+                  neighbours: int = 5, seed: int = 42, chunk_size: int = 20_000) -> DataFrame:
     """Training rows (``source`` 'original') plus synthetic rows balancing the labels.
 
     ``train`` has region_id, breed_id, suitability_label and features. With
@@ -97,6 +96,9 @@ def smote_balance(train: DataFrame, enabled: bool = True, block_size: int = 4096
     extra = (F.col("_block") < F.col("_missing") % F.col("_blocks")).cast("long")
     blocks = (shared.withColumn("_need", F.expr("_missing div _blocks") + extra).where("_need > 0")
               .select("suitability_label", "_block", "_need", "region_id", "breed_id", "features"))
-    synthetic = blocks.groupBy("suitability_label", "_block").applyInPandas(
-        _synthesise(seed, neighbours), OUTPUT_SCHEMA)
+    chunks = blocks.withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.expr(f"int((_need - 1) div {chunk_size})"))))
+    # A few rows make many, so the chunks are dealt out by number rather than by size.
+    tasks = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    synthetic = chunks.repartition(tasks, "suitability_label", "_block", "_chunk").groupBy("suitability_label", "_block", "_chunk").applyInPandas(
+        _synthesise(seed, neighbours, chunk_size), OUTPUT_SCHEMA)
     return originals.unionByName(synthetic)

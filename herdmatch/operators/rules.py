@@ -167,13 +167,17 @@ def _level_or_other(col: Column) -> Column:
     return F.when(t.isin("low", "medium", "high"), t).otherwise(F.lit("other"))
 
 
+def temperature_band(temperature: Column) -> Column:
+    """Hot, cold or mild, as the rule tells them apart; a null temperature is mild."""
+    return (F.when(temperature >= HOT_AT, F.lit("hot"))
+            .when(temperature <= COLD_AT, F.lit("cold"))
+            .otherwise(F.lit("mild")))
+
+
 def condition_coverage(joined: DataFrame) -> DataFrame:
     """Joined regions per combination of the site conditions the rule tells apart."""
     c = F.col
-    band = (F.when(c("temperature") >= HOT_AT, F.lit("hot"))
-            .when(c("temperature") <= COLD_AT, F.lit("cold"))
-            .otherwise(F.lit("mild")))
-    keyed = joined.select(band.alias("temp_band"), is_wet(c("humidity"), c("rainfall")).alias("wet"),
+    keyed = joined.select(temperature_band(c("temperature")).alias("temp_band"), is_wet(c("humidity"), c("rainfall")).alias("wet"),
                           _level_or_other(c("water_availability")).alias("water_level"),
                           _level_or_other(c("disease_risk")).alias("risk_level"))
     return keyed.groupBy("temp_band", "wet", "water_level", "risk_level") \

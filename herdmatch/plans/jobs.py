@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdmatch.operators import arrivals, candidates, drift, history, rules, validation, yearly, zoning
+from herdmatch.operators import arrivals, candidates, drift, history, rules, snapshots, validation, yearly, zoning
 from herdmatch.operators.recommend import complete_regions
 from herdmatch.plans.workspace import Workspace
 from herdmatch.sources.exports import read_export
-from herdmatch.sources.tables import SCHEMAS
+from herdmatch.sources.tables import SCHEMAS, table_path
+from herdmatch.streaming import versioned
 
 
 def _ws(spark: SparkSession, data_dir: str) -> Workspace:
@@ -25,13 +26,18 @@ def _ws(spark: SparkSession, data_dir: str) -> Workspace:
 # Current tables and the region join ---------------------------------------
 
 def current_climate_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's latest climate reading (recorded, then loaded, then id)."""
-    return _ws(spark, data_dir).climate_now
+    """Stored table of each region's latest climate reading (recorded, then loaded, then id).
+
+    Merges the files of readings that earlier calls have not seen.
+    """
+    return versioned.upsert_files(spark, table_path(data_dir, "region_climate"), SCHEMAS["region_climate"],
+                                  _ws(spark, data_dir).stream_dir("current_climate"), "region_id", snapshots.upsert_climate)
 
 
 def current_site_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's site record with the latest ``updated_at``."""
-    return _ws(spark, data_dir).sites_now
+    """Stored table of each region's site record with the latest ``updated_at``, brought up to date likewise."""
+    return versioned.upsert_files(spark, table_path(data_dir, "region_sites"), SCHEMAS["region_sites"],
+                                  _ws(spark, data_dir).stream_dir("current_sites"), "region_id", snapshots.upsert_sites)
 
 
 def joined_regions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +87,9 @@ def pair_rule_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suitability label and name for every pair."""
-    return _ws(spark, data_dir).labelled.select(
-        "region_id", "breed_id", "suitability_label", "label_name")
+    """Suitability label and name for every pair, stored as a table."""
+    ws = _ws(spark, data_dir)
+    return ws.stored("labels", lambda: ws.labelled.select("region_id", "breed_id", "suitability_label", "label_name"))
 
 
 def labels_from_csv(spark: SparkSession, climate: str, sites: str, breeds: str) -> DataFrame:
@@ -121,8 +127,9 @@ def breed_trait_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_breeds_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five breeds with most rule points per joined region."""
-    return rules.rule_recommendations(_ws(spark, data_dir).labelled, 5)
+    """The five breeds with most rule points per joined region, stored as a table."""
+    ws = _ws(spark, data_dir)
+    return ws.stored("rule_recommendations", lambda: rules.rule_recommendations(ws.labelled, 5))
 
 
 # Input checks ------------------------------------------------------------------
@@ -133,21 +140,46 @@ def input_table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.table_shapes({name: t.get(name) for name in SCHEMAS})
 
 
+# Each of these writes valid and failing records, whole and with their reasons, to the partitions ``valid=true`` and
+# ``valid=false`` of one table.
+
+def _checked_breeds(ws: Workspace) -> DataFrame:
+    return ws.stored_answers("checked_breeds", lambda: validation.clean_breed_catalogue(ws.tables.breeds).withColumn(
+        "valid", F.size("bad_traits") == 0), by="valid")
+
+
+def _checked_readings(ws: Workspace) -> DataFrame:
+    return ws.stored_answers("checked_readings", lambda: validation.climate_reading_checks(ws.tables.climate), by="valid")
+
+
+def _checked_sites(ws: Workspace) -> DataFrame:
+    return ws.stored_answers("checked_sites", lambda: validation.site_checks(ws.tables.sites), by="valid")
+
+
+def _checked_scenarios(ws: Workspace) -> DataFrame:
+    return ws.stored_answers("checked_scenarios", lambda: validation.scenario_validation(ws.tables.scenarios), by="valid")
+
+
 def breed_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breed catalogue with normalised traits and the list of bad traits."""
-    return validation.clean_breed_catalogue(_ws(spark, data_dir).tables.breeds)
+    return _checked_breeds(_ws(spark, data_dir)).drop("valid")
 
 
 def climate_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct climate reading checked, with reasons for failures."""
-    out = validation.climate_reading_checks(_ws(spark, data_dir).tables.climate)
-    return out.select("reading_id", "region_id", "valid", "reasons")
+    return _checked_readings(_ws(spark, data_dir)).select("reading_id", "region_id", "valid", "reasons")
 
 
 def site_record_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct site record checked, with reasons for failures."""
-    out = validation.site_checks(_ws(spark, data_dir).tables.sites)
-    return out.select("region_id", "updated_at", "valid", "reasons")
+    return _checked_sites(_ws(spark, data_dir)).select("region_id", "updated_at", "valid", "reasons")
+
+
+def quarantined(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Whole records of input ``table`` that fail its checks, with their reasons."""
+    checked = {"breed_traits": _checked_breeds, "region_climate": _checked_readings, "region_sites": _checked_sites,
+               "scenario_requests": _checked_scenarios}[table]
+    return checked(_ws(spark, data_dir)).where(~F.col("valid"))
 
 
 def stored_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +200,7 @@ def typed_choice_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated what-if requests with reasons and clean values."""
-    return validation.scenario_validation(_ws(spark, data_dir).tables.scenarios)
+    return _checked_scenarios(_ws(spark, data_dir))
 
 
 def scenario_rejections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -198,10 +198,10 @@ def every_region_top_breeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top breeds for each answerable lookup request, keyed by lookup_id."""
+    """Top breeds for each answerable lookup request, keyed by lookup_id and stored as a table."""
     ws = _ws(spark, data_dir)
-    return recommend.lookup_recommendations(ws.tables.lookups, ws.stored_regions, ws.tables.breeds,
-                                            ws.encoding, ws.model)
+    return ws.stored_answers("lookup_answers", lambda: recommend.lookup_recommendations(
+        ws.tables.lookups, ws.stored_regions, ws.tables.breeds, ws.encoding, ws.model))
 
 
 def lookup_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,10 +219,10 @@ def scenario_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scenario_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five best breeds with star ratings for each valid what-if request."""
+    """Five best breeds with star ratings for each valid what-if request, stored as a table."""
     ws = _ws(spark, data_dir)
-    return recommend.scenario_recommendations(validation.scenario_validation(ws.tables.scenarios),
-                                              ws.tables.breeds, ws.encoding, ws.model)
+    return ws.stored_answers("scenario_answers", lambda: recommend.scenario_recommendations(
+        validation.scenario_validation(ws.tables.scenarios), ws.tables.breeds, ws.encoding, ws.model))
 
 
 def scenario_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

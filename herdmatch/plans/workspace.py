@@ -94,6 +94,16 @@ class Workspace:
                 built.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def stored_answers(self, name: str, build, by: str | None = None) -> DataFrame:
+        """Like :meth:`stored`, for a table that also depends on the requests; ``by`` names a column to part it by.
+
+        Each of its values has a folder of its own, as valid and failing rows do, and both are replaced together.
+        """
+        path, built = "/".join([checkpoint_root(self.spark), "herdmatch", self.files, name]), build()
+        if not input_files(self.spark, f"{path}/_SUCCESS"):
+            built.write.mode("overwrite").partitionBy(*[by] if by else []).parquet(path)
+        return self.spark.read.schema(built.schema).parquet(path).select(*built.columns)
+
     def stream_dir(self, name: str) -> str:
         """Stable folder of stream ``name`` over this data folder (progress and sink tables).
 

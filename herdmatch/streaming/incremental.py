@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from herdmatch.operators import candidates, rules, snapshots
-from herdmatch.sources.tables import CLIMATE_SCHEMA, input_files
+from herdmatch.sources.tables import CLIMATE_SCHEMA
 from herdmatch.streaming import versioned
 
 _TRAITS = ["breed_name", "heat_tolerance", "cold_tolerance", "milk_yield", "meat_yield",
@@ -38,7 +38,6 @@ CLIMATE = ("region_id long, reading_id long, recorded_at timestamp, loaded_at ti
            "humidity double, rainfall double, wind_speed double, season_trend string")
 LABELS = "region_id long, breed_id long, reading_id long, suitability_label int, updated_at timestamp"
 BREEDS = "breed_id long, breed_hash long"
-FILES = "path string, size long, modified long"
 
 
 def _state(spark: SparkSession, root: str, run: int, part: str, schema: str | StructType) -> DataFrame:
@@ -101,18 +100,12 @@ def refresh_labels(spark: SparkSession, readings: DataFrame, site_rows: DataFram
     versioned.write_buckets(labels, root, run, "labels", "region_id", buckets, changed, last)
 
     hashes.write.mode("overwrite").parquet(os.path.join(base, "breeds"))
-    spark.createDataFrame(files or [], FILES).coalesce(1).write.mode("overwrite").parquet(os.path.join(base, "files"))
-    spark.createDataFrame([(run,)], "batch_id bigint").write.mode("append").parquet(versioned.log_path(root))
+    versioned.commit(spark, root, run, files or [])
     return versioned.read_buckets(spark, root, run, "labels", LABELS).select(*LABEL_COLUMNS)
 
 
 def refresh_from_files(spark: SparkSession, climate_path: str, site_rows: DataFrame, breeds: DataFrame, root: str,
                        buckets: int = 64) -> DataFrame:
     """:func:`refresh_labels` with the readings of those files at ``climate_path`` that no earlier run has merged."""
-    merged = set()
-    for run in versioned.committed_batches(spark, root):
-        merged |= {tuple(r) for r in _state(spark, root, run, "files", FILES).collect()}
-    files = [f for f in input_files(spark, climate_path) if os.path.basename(f[0])[0] not in "_." and f not in merged]
-    paths = [f[0] for f in files]
-    readings = spark.read.schema(CLIMATE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], CLIMATE_SCHEMA)
+    files, readings = versioned.unmerged(spark, root, climate_path, CLIMATE_SCHEMA)
     return refresh_labels(spark, readings, site_rows, breeds, root, files, buckets)

@@ -48,6 +48,15 @@ def test_smote_balances_with_points_between_same_label_rows(spark):
     assert oversampling.smote_balance(train, enabled=False).count() == 100
 
 
+def test_a_rare_label_grows_in_several_tasks(spark):
+    rows = [(i, 1, int(i < 10), [float(i), 1.0]) for i in range(3010)]
+    train = spark.createDataFrame(rows, "region_id bigint, breed_id bigint, suitability_label int, features array<double>")
+    made = oversampling.smote_balance(train, chunk_size=250).where("source = 'synthetic'").withColumn("part", F.spark_partition_id())
+    found = made.groupBy("part").count().collect()
+    assert sum(r["count"] for r in found) == 2990 and len(found) > 2
+    assert made.select("features").distinct().count() > 2900
+
+
 def test_smote_refuses_a_single_row_label(spark):
     rows = [(i, 1, 0 if i else 1, [float(i)]) for i in range(5)]
     train = spark.createDataFrame(rows, "region_id bigint, breed_id bigint, suitability_label int, features array<double>")
