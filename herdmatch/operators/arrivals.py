@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from herdmatch.sources.scratch import stored
+
 _DAY = 86_400_000_000  # microseconds
 
 
@@ -27,3 +29,38 @@ def late_readings_by_region(readings: DataFrame) -> DataFrame:
     return (rows.join(days, ["region_id", "day"]).select("region_id", delay.alias("delay")).groupBy("region_id")
             .agg(F.count("delay").alias("n_late"), F.avg("delay").alias("mean_delay_hours"),
                  F.max("delay").alias("max_delay_hours")))
+
+
+def late_readings(readings: DataFrame) -> DataFrame:
+    """Each late reading with its delay in hours and ``newer_count``, the newer recordings of its region loaded before.
+
+    A region's times of loading are numbered. Two numbers differ first at one binary digit, where the earlier has 0 and the
+    later 1, so each pair of readings is counted at one level: there, readings whose higher digits agree form a block, and a running
+    sum over recording times counts the block's newer recordings among the earlier half. Blocks are counted by recording time
+    first, so a region with very many readings is no larger than its distinct times, and no pairs are made.
+    """
+    rows = readings.dropDuplicates(["reading_id"]).select(
+        "reading_id", "region_id", "recorded_at", "loaded_at", F.floor(F.unix_micros("loaded_at") / _DAY).alias("day"))
+    in_day = Window.partitionBy("region_id", "day").orderBy("loaded_at")
+    placed = rows.withColumn("place", F.dense_rank().over(in_day))
+    earlier_days = Window.partitionBy("region_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (placed.groupBy("region_id", "day").agg(F.max("place").alias("n"))
+            .select("region_id", "day", F.coalesce(F.sum("n").over(earlier_days), F.lit(0)).alias("before")))
+    numbered = stored(placed.join(days, ["region_id", "day"]).withColumn("place", F.col("place") + F.col("before") - 1)
+                      .drop("day", "before"))
+    levels = int(numbered.agg(F.max("place")).first()[0] or 0).bit_length()
+
+    each = numbered.select("reading_id", "region_id", "recorded_at", "place", F.explode(
+        F.sequence(F.lit(1), F.lit(max(levels, 1)))).alias("level"))
+    digit = F.expr("shiftright(place, level - 1) & 1")
+    each = each.select("reading_id", "region_id", "recorded_at", "level", F.expr("shiftright(place, level)").alias("block"),
+                       digit.alias("later"))
+    block = ["region_id", "level", "block"]
+    newer = Window.partitionBy(*block).orderBy(F.desc("recorded_at")).rowsBetween(Window.unboundedPreceding, -1)
+    times = each.groupBy(*block, "recorded_at").agg(F.sum(1 - F.col("later")).alias("earlier"))
+    overtaken = times.withColumn("newer", F.sum("earlier").over(newer)).where("newer > 0").drop("earlier")
+    counts = (each.where("later = 1").join(overtaken, [*block, "recorded_at"])
+              .groupBy("reading_id").agg(F.sum("newer").alias("newer_count")))
+    delay = (F.unix_micros("loaded_at") - F.unix_micros("recorded_at")) / 3_600_000_000
+    return numbered.join(counts, "reading_id").select(
+        "reading_id", "region_id", "recorded_at", "loaded_at", delay.alias("delay_hours"), "newer_count")

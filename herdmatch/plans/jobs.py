@@ -251,6 +251,11 @@ def fit_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly.breed_fit_by_year(ws.tables.climate, ws.sites_now, ws.tables.breeds)
 
 
+def overtaken_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that arrived after newer ones of their region, with the number of those."""
+    return arrivals.late_readings(_ws(spark, data_dir).tables.climate)
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late climate readings of every region and their delay."""
     return arrivals.late_readings_by_region(_ws(spark, data_dir).tables.climate)

@@ -381,3 +381,12 @@ checked AS (
 SELECT region_id, count(delay) AS n_late, avg(delay) AS mean_delay_hours, max(delay) AS max_delay_hours
 FROM checked GROUP BY region_id
 """
+
+LATE_READINGS_SQL = """
+WITH readings AS (SELECT DISTINCT reading_id, region_id, recorded_at, loaded_at FROM region_climate)
+SELECT r.reading_id, r.region_id, r.recorded_at, r.loaded_at,
+       (epoch_us(r.loaded_at) - epoch_us(r.recorded_at)) / 3600000000 AS delay_hours, count(*) AS newer_count
+FROM readings r JOIN readings other
+  ON other.region_id = r.region_id AND other.loaded_at < r.loaded_at AND other.recorded_at > r.recorded_at
+GROUP BY ALL
+"""

@@ -1,13 +1,14 @@
 """CSV exports, late readings and yearly breed fit, on small rows made up here."""
 
 import os
+import random
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from herdmatch.operators import rules
-from herdmatch.operators.arrivals import late_readings_by_region
+from herdmatch.operators.arrivals import late_readings, late_readings_by_region
 from herdmatch.operators.yearly import breed_fit_by_year
 from herdmatch.plans import jobs, jobs_sql
 from herdmatch.sources.exports import import_exports
@@ -63,6 +64,16 @@ def test_late_readings_within_and_across_days(spark):
 def test_late_readings_match_reference_sql(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)
     assert_same(jobs.late_arrivals(spark, data_dir), duck(data_dir), jobs_sql.LATE_READINGS_BY_REGION_SQL)
+    assert_same(jobs.overtaken_readings(spark, data_dir), duck(data_dir), jobs_sql.LATE_READINGS_SQL)
+
+
+def test_every_newer_reading_loaded_before_counts_once(spark):
+    draw = random.Random(2)
+    rows = [_reading(i, draw.randrange(2), draw.randrange(9), draw.randrange(60)) for i in range(150)]
+    found = {r.reading_id: r.newer_count for r in late_readings(spark.createDataFrame([*rows, rows[0]], CLIMATE_SCHEMA)).collect()}
+    newer = {r[0]: sum(o[1] == r[1] and o[3] < r[3] and o[2] > r[2] for o in rows) for r in rows}
+    assert found == {i: n for i, n in newer.items() if n}
+    assert late_readings(spark.createDataFrame([], CLIMATE_SCHEMA)).count() == 0
 
 
 def test_breed_fit_uses_each_years_plausible_means(spark):
