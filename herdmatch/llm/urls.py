@@ -15,6 +15,7 @@ from herdmatch.sources.scratch import stored
 
 ORDER, SMOOTHING = 5, 4.0
 PIECE = 256
+FREQUENT = 100_000  # grams that are sent to every task; the others are joined by a shuffle
 _START, _END = "\u0002", "\u0003"
 
 
@@ -52,7 +53,7 @@ def _grams(urls: DataFrame, *keep: str) -> DataFrame:
 
 
 def fit_models(labelled: DataFrame) -> DataFrame:
-    """``gram, gain``: what each known gram adds to the log-likelihood difference beyond the next shorter one.
+    """``gram, times, gain``: how often each known gram occurs, and what it adds to the log-likelihood difference beyond the next shorter one.
 
     ``labelled`` has ``url`` and ``accepted``. A sum over all grams of a URL gives, for each character, the
     difference under the longest known context.
@@ -64,27 +65,31 @@ def fit_models(labelled: DataFrame) -> DataFrame:
     joined = (counts.withColumn("context", F.expr("left(gram, length(gram) - 1)")).join(contexts, "context")
               .withColumn("shorter", F.expr("substring(gram, 2)")))
     shorter = joined.where("length(gram) = 1").select(
-        "gram", *[((F.col(c) + 1) / (F.col(f"all_{c}") + 256)).alias(f"p_{c}") for c in ("yes", "no")],
+        "gram", (F.col("yes") + F.col("no")).alias("times"), *[((F.col(c) + 1) / (F.col(f"all_{c}") + 256)).alias(f"p_{c}") for c in ("yes", "no")],
         F.lit(0.0).alias("_known"))
     gains = None
     for n in range(1, ORDER + 1):
         if n > 1:
             below = shorter.select(F.col("gram").alias("shorter"), F.col("p_yes").alias("q_yes"), F.col("p_no").alias("q_no"))
             shorter = joined.where(F.length("gram") == n).join(below, "shorter").select(
-                "gram", *[((F.col(c) + SMOOTHING * F.col(f"q_{c}")) / (F.col(f"all_{c}") + SMOOTHING)).alias(f"p_{c}")
+                "gram", (F.col("yes") + F.col("no")).alias("times"), *[((F.col(c) + SMOOTHING * F.col(f"q_{c}")) / (F.col(f"all_{c}") + SMOOTHING)).alias(f"p_{c}")
                           for c in ("yes", "no")], F.log(F.col("q_yes") / F.col("q_no")).alias("_known"))
-        step = shorter.select("gram", (F.log(F.col("p_yes") / F.col("p_no")) - F.col("_known")).alias("gain"))
+        step = shorter.select("gram", "times", (F.log(F.col("p_yes") / F.col("p_no")) - F.col("_known")).alias("gain"))
         gains = step if gains is None else gains.union(step)
     return gains
 
 
 def url_scores(urls: DataFrame, models: DataFrame) -> DataFrame:
     """``key`` (MD5 of the URL) and log-likelihood difference per character of each distinct ``url``."""
-    keyed = urls.select("url", F.struct(F.md5("url").alias("key"), F.length("url").alias("n")).alias("_key"))
-    times = _grams(keyed, "_key").groupBy("_key", "gram").agg(F.count("*").alias("times"))
-    return (times.join(models, "gram", "left").groupBy("_key")
-            .agg(F.coalesce(F.sum(F.col("gain") * F.col("times")), F.lit(0.0)).alias("sum"))
-            .select("_key.key", (F.col("sum") / (F.col("_key.n") + 1)).alias("score")))
+    keyed = urls.select("url", F.md5("url").alias("key"), F.length("url").alias("n"))
+    frequent = stored(models.orderBy(F.desc("times"), "gram").limit(FREQUENT).select("gram", "gain"))
+    rare = stored(models.select("gram", F.col("gain").alias("rare")).join(frequent, "gram", "left_anti"))
+    met = _grams(keyed, "key", "n").join(F.broadcast(frequent), "gram", "left")
+    sums = met.groupBy("key", "n").agg(F.sum("gain").alias("sum"))
+    if not rare.isEmpty():
+        more = met.where("gain IS NULL").join(rare, "gram").groupBy("key", "n").agg(F.sum("rare").alias("sum"))
+        sums = sums.unionByName(more).groupBy("key", "n").agg(F.sum("sum").alias("sum"))
+    return sums.select("key", (F.coalesce("sum", F.lit(0.0)) / (F.col("n") + 1)).alias("score"))
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url") -> DataFrame:

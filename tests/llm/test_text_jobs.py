@@ -7,12 +7,14 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from herdmatch.llm import urls
 from herdmatch.llm.chat import format_chats, read_back
 from herdmatch.llm.licenses import TEMPLATES, Notices, license_notices
 from herdmatch.llm.mixing import mixed_documents, mixture
 from herdmatch.llm.packing import pack, token_pieces
 from herdmatch.llm.quality import judge_hosts, measured
 from herdmatch.llm.urls import _grams, judge_urls
+from herdmatch.sources.scratch import stored
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -139,15 +141,26 @@ def test_urls_follow_rules_and_then_their_likeness(spark):
 
 
 def test_very_long_urls_are_read_whole(spark):
-    urls = ["https://a.org/" + "good/" * 16_000, "https://b.biz/" + "bad/" * 16_000, "https://c.net/x" + "good/" * 16_000,
+    long = ["https://a.org/" + "good/" * 16_000, "https://b.biz/" + "bad/" * 16_000, "https://c.net/x" + "good/" * 16_000,
             "https://c.net/x" + "bad/" * 16_000]
-    urls += [f"https://a{i}.org/good/{i}" for i in range(40)] + [f"https://b{i}.biz/bad/{i}" for i in range(40)]
-    pages = spark.createDataFrame([(i, u, "own") for i, u in enumerate(urls)], "page_id long, url string, score string")
+    long += [f"https://a{i}.org/good/{i}" for i in range(40)] + [f"https://b{i}.biz/bad/{i}" for i in range(40)]
+    pages = spark.createDataFrame([(i, u, "own") for i, u in enumerate(long)], "page_id long, url string, score string")
     found = judge_urls(pages, {"org/": "allow", "biz/": "block"})
     assert found.columns == ["page_id", "url", "host", "path", "rule", "score", "verdict"]
     assert [r.verdict for r in found.orderBy("page_id").limit(4).collect()] == ["allow", "block", "allow", "block"]
 
 
+def test_rare_grams_count_like_frequent_ones(spark, monkeypatch):
+    models = stored(spark.createDataFrame([("a", 9, 1.5), ("b", 5, -2.0), ("ab", 4, 0.25), ("c", 1, 8.0)], "gram string, times long, gain double"))
+    pages = spark.createDataFrame([("ab",), ("cab",), ("",), ("zz",)], "url string")
+    scores = []
+    for frequent in (100, 2, 0):
+        monkeypatch.setattr(urls, "FREQUENT", frequent)
+        scores.append(sorted(map(tuple, urls.url_scores(pages, models).collect())))
+    assert scores[0] == scores[1] == scores[2]
+    assert sorted(s for _, s in scores[0]) == [-0.25 / 3, 0.0, 0.0, 7.75 / 4]
+
+
 def test_grams_hold_every_character_once(spark):
     url = "".join(chr(97 + i % 23) for i in range(700)) + "é"
     for text in (url, url[:256], url[:255], ""):
