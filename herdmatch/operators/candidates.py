@@ -134,16 +134,25 @@ def distinct_lookups(lookups: DataFrame) -> DataFrame:
     return lookups.dropDuplicates(["lookup_id"])
 
 
+def join_by_region(lookups: DataFrame, regions: DataFrame, how: str = "inner", parts: int = 32) -> DataFrame:
+    """``lookups`` (lookup_id, region_id) joined to ``regions``; ``how`` is ``inner`` or ``left``.
+
+    Each region's lookups are dealt to at most ``parts`` parts, and its row is repeated once for every part that occurs. A
+    region that many ask for is so joined in many tasks, while a seldom one keeps its single row.
+    """
+    dealt = lookups.withColumn("_part", F.pmod(F.xxhash64("lookup_id"), F.lit(parts)))
+    wanted = dealt.groupBy("region_id").agg(F.collect_set("_part").alias("_parts"))
+    copies = wanted.join(regions, "region_id", how).withColumn("_part", F.explode("_parts")).drop("_parts")
+    return dealt.join(copies, ["region_id", "_part"]).drop("_part")
+
+
 def lookup_conditions(lookups: DataFrame, joined: DataFrame) -> DataFrame:
     """Current conditions of the stored region each distinct lookup names.
 
-    A hot region asked for by many lookups is one key on the lookup side
-    against one row on the region side; adaptive execution splits such a
-    skewed partition and replicates the single matching row.
+    See :func:`join_by_region` for regions that very many lookups name.
     """
-    return (distinct_lookups(lookups).select("lookup_id", "region_id")
-            .join(joined, "region_id", "inner")
-            .select("lookup_id", *SITE_JOIN_COLUMNS))
+    looked = distinct_lookups(lookups).select("lookup_id", "region_id")
+    return join_by_region(looked, joined).select("lookup_id", *SITE_JOIN_COLUMNS)
 
 
 def unknown_region_lookups(lookups: DataFrame, presence: DataFrame) -> DataFrame:
@@ -153,7 +162,7 @@ def unknown_region_lookups(lookups: DataFrame, presence: DataFrame) -> DataFrame
     the join exactly when it has both readings and a site record.
     """
     looked = distinct_lookups(lookups).select("lookup_id", "region_id")
-    flagged = looked.join(presence, "region_id", "left")
+    flagged = join_by_region(looked, presence, "left")
     reason = (F.when(F.col("has_climate").isNull(), F.lit("unknown_region"))
               .when(~F.col("has_site"), F.lit("no_site"))
               .when(~F.col("has_climate"), F.lit("no_climate")))

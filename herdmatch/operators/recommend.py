@@ -16,7 +16,7 @@ from herdmatch.functions.labels import PROBABILITY_COLUMNS, argmax3
 from herdmatch.operators.boosting import BoostedModel, probability_column
 from herdmatch.operators.evaluation import with_stars
 from herdmatch.operators.candidates import (BREED_COLUMNS, SITE_JOIN_COLUMNS, ZONE_MEASURES,
-                                            clean_breeds, distinct_lookups, pair_with_breeds)
+                                            clean_breeds, distinct_lookups, join_by_region, pair_with_breeds)
 from herdmatch.operators.features import Encoding, part_columns
 from herdmatch.operators.rules import top_per_key
 
@@ -75,7 +75,7 @@ def lookup_rejections(lookups: DataFrame, joined: DataFrame, presence: DataFrame
     """
     looked = distinct_lookups(lookups).select("lookup_id", "region_id", "top_n")
     complete = complete_regions(joined).select("region_id", F.lit(True).alias("_complete"))
-    flagged = looked.join(presence, "region_id", "left").join(complete, "region_id", "left")
+    flagged = join_by_region(looked, presence.join(complete, "region_id", "left"), "left")
     reason = (F.when(F.col("has_climate").isNull(), F.lit("unknown_region"))
               .when(~F.col("has_site"), F.lit("no_site"))
               .when(~F.col("has_climate"), F.lit("no_climate"))
@@ -90,16 +90,18 @@ def lookup_recommendations(lookups: DataFrame, joined: DataFrame, breeds: DataFr
                            default_top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Top ``top_n`` breeds for each distinct lookup of a complete joined region.
 
-    Each requested region is scored once with all its scorable breeds ranked;
-    lookups then take their first ``top_n`` ranks.
+    Each requested region is scored once and keeps as many breeds as any of its lookups asks for; lookups
+    then take their first ``top_n`` ranks.
     """
     looked = distinct_lookups(lookups).select(
         "lookup_id", "region_id", F.coalesce("top_n", F.lit(default_top_n)).alias("_n"))
     looked = looked.where(F.col("_n") >= 1)
-    wanted = joined.join(looked.select("region_id").distinct(), "region_id", "left_semi")
+    asked = looked.groupBy("region_id").agg(F.max("_n").alias("_most"))
+    wanted = joined.join(asked, "region_id", "left_semi")
     n_breeds = scorable_breeds(breeds).count()
     ranked = region_rankings(wanted, breeds, encoding, model, max(1, n_breeds))
-    return (looked.join(ranked, "region_id")
+    ranked = ranked.join(asked, "region_id").where(F.col("rank") <= F.col("_most")).drop("_most")
+    return (join_by_region(looked, ranked)
             .where(F.col("rank") <= F.col("_n"))
             .select("lookup_id", "region_id", "rank", *RECOMMENDATION_COLUMNS))
 
