@@ -131,3 +131,13 @@ def classification_report(counts: DataFrame) -> DataFrame:
         row("macro avg", F.col("mp"), F.col("mr"), F.col("mf"), 11),
         row("weighted avg", F.col("wp"), F.col("wr"), F.col("wf"), 12))))
     return classes.unionByName(rows).orderBy("_order").drop("_order")
+
+
+def confidence_reliability(scored: DataFrame) -> DataFrame:
+    """Per number of stars from 1 to 5: pairs, those that are Best fit, the mean P(best fit) and the true share."""
+    counts = scored.groupBy(star_count(F.col("p_best_fit")).alias("stars")).agg(
+        F.count("*").alias("n_pairs"), F.count_if(F.col("suitability_label") == 2).alias("n_best_fit"),
+        F.avg("p_best_fit").alias("mean_p_best_fit"))
+    every = scored.sparkSession.range(1, 6).select(F.col("id").cast("int").alias("stars"))
+    return (every.join(counts, "stars", "left").fillna(0, ["n_pairs", "n_best_fit"])
+            .withColumn("best_fit_share", F.try_divide("n_best_fit", "n_pairs")))

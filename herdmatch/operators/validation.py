@@ -62,23 +62,29 @@ def _with_reasons(df: DataFrame, reasons: list[Column]) -> DataFrame:
             .withColumn("valid", F.size("reasons") == 0))
 
 
+def climate_reasons() -> dict[str, Column]:
+    """Per column of a reading, the reason why its value fails; null where it does not."""
+    return {c: _range_reason(c, lo, hi) for c, (lo, hi) in CLIMATE_RANGES.items()} | {
+        "season_trend": _choice_reason("season_trend", SEASONS)}
+
+
+def site_reasons() -> dict[str, Column]:
+    """The same per column of a site record."""
+    return {"soil_type": _choice_reason("soil_type", SOILS),
+            "altitude": _range_reason("altitude", *SITE_RANGES["altitude"]),
+            "vegetation_index": _range_reason("vegetation_index", *SITE_RANGES["vegetation_index"]),
+            "disease_risk": _choice_reason("disease_risk", LEVELS),
+            "water_availability": _choice_reason("water_availability", LEVELS)}
+
+
 def climate_reading_checks(readings: DataFrame) -> DataFrame:
     """Distinct readings with ``valid`` and ``reasons`` (ranges, season names)."""
-    distinct = readings.dropDuplicates(["reading_id"])
-    reasons = [_range_reason(c, lo, hi) for c, (lo, hi) in CLIMATE_RANGES.items()]
-    reasons.append(_choice_reason("season_trend", SEASONS))
-    return _with_reasons(distinct, reasons)
+    return _with_reasons(readings.dropDuplicates(["reading_id"]), list(climate_reasons().values()))
 
 
 def site_checks(site_rows: DataFrame) -> DataFrame:
     """Distinct site records with ``valid`` and ``reasons`` (ranges, categories)."""
-    distinct = site_rows.dropDuplicates(["region_id", "updated_at"])
-    reasons = [_choice_reason("soil_type", SOILS),
-               _range_reason("altitude", *SITE_RANGES["altitude"]),
-               _range_reason("vegetation_index", *SITE_RANGES["vegetation_index"]),
-               _choice_reason("disease_risk", LEVELS),
-               _choice_reason("water_availability", LEVELS)]
-    return _with_reasons(distinct, reasons)
+    return _with_reasons(site_rows.dropDuplicates(["region_id", "updated_at"]), list(site_reasons().values()))
 
 
 def clean_breed_catalogue(breeds: DataFrame) -> DataFrame:

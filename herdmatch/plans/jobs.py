@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdmatch.operators import arrivals, candidates, drift, history, rules, snapshots, validation, yearly, zoning
+from herdmatch.operators import arrivals, candidates, drift, history, repair, rules, snapshots, validation, yearly, zoning
 from herdmatch.operators.recommend import complete_regions
 from herdmatch.plans.workspace import Workspace
 from herdmatch.sources.exports import read_export
@@ -251,6 +251,18 @@ def fit_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly.breed_fit_by_year(ws.tables.climate, ws.sites_now, ws.tables.breeds)
 
 
+def breeds_for_coming_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five breeds for every region under its climate in five years, stored as a table."""
+    ws = _ws(spark, data_dir)
+    return ws.stored("outlook_recommendations", lambda: yearly.outlook_recommendations(ws.tables.climate, ws.joined, ws.tables.breeds))
+
+
+def last_good_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's conditions with bad values replaced by its last good ones, stored as a table."""
+    ws = _ws(spark, data_dir)
+    return ws.stored("repaired_conditions", lambda: repair.repaired_conditions(ws.tables.climate, ws.tables.sites))
+
+
 def overtaken_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that arrived after newer ones of their region, with the number of those."""
     return arrivals.late_readings(_ws(spark, data_dir).tables.climate)

@@ -173,6 +173,11 @@ def condition_and_trait_importance(spark: SparkSession, data_dir: str) -> DataFr
     return ws.stored("feature_importance", lambda: importance.feature_importance(test, ws.encoding, ws.model))
 
 
+def star_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often test pairs with one to five stars really are Best fit."""
+    return evaluation.confidence_reliability(_scored_pairs(_ws(spark, data_dir), test_only=True))
+
+
 def save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score test pairs with the model in memory and with its stored copy read in a new session."""
     ws = _ws(spark, data_dir)
