@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
+from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, combinations
 from pathlib import Path
 from unicodedata import is_normalized
 
@@ -14,10 +17,6 @@ from pyspark.sql import functions as F
 
 from herdmatch.sources.scratch import stored
 
-# Pieces packed together; each such share wastes less than one sequence at its end.
-SHARE = 50_000
-# Partial fillings looked at for one sequence before the best so far is taken.
-SEARCH = 400
 CACHED_WORDS = 150_000
 # Byte-level models write each byte as one visible character; these bytes have none of their own.
 _VISIBLE = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
@@ -94,15 +93,15 @@ def token_pieces(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text:
     return docs.select(F.col(doc_id).alias("doc_id"), F.inline(pieces(F.col(text).cast("binary"))))
 
 
-def _filling(live: list[int], left: dict[int, int], room: int) -> list[int]:
-    """Lengths that fill ``room`` best, found depth first from the longest that fits.
+def _filling(live: list[int], left: dict[int, int], room: int, search: int) -> list[int]:
+    """Lengths that fill ``room`` best, found depth first from the longest that fits in ``search`` partial fillings.
 
     One length that fits exactly dominates all fillings of several. A branch ends when the room that it must
     leave reaches the best waste so far.
     """
     best, least, looked = [], room, 0
     stack = [(room, len(live), [])]
-    while stack and least and looked < SEARCH:
+    while stack and least and looked < search:
         space, upto, chosen = stack.pop()
         looked += 1
         if space < least:
@@ -110,15 +109,16 @@ def _filling(live: list[int], left: dict[int, int], room: int) -> list[int]:
         at = bisect_right(live, space, 0, upto) - 1
         if at < 0 or not least:
             continue
-        if at and space - live[at]:
+        unused = chosen.count(live[at]) < left[live[at]]
+        if at and not (unused and space == live[at]):
             stack.append((space, at, chosen))  # the same room without this length
-        if chosen.count(live[at]) < left[live[at]]:
+        if unused:
             stack.append((space - live[at], at + 1, [*chosen, live[at]]))
     return best
 
 
-def completed_bins(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bin number and offset of each length, by bin completion around the longest length left.
+def completed_bins(lengths: np.ndarray, capacity: int, search: int = 400) -> np.ndarray:
+    """Bin number of each length, by completing one bin after the other around the longest length left.
 
     Equal lengths are alike, so a filling is used as often as its lengths last.
     """
@@ -126,29 +126,26 @@ def completed_bins(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     sizes, begins, counts = np.unique(lengths[order], return_index=True, return_counts=True)
     live, left = sizes.tolist(), dict(zip(sizes.tolist(), counts.tolist()))
     following = dict(zip(live, begins.tolist()))
-    bins, offsets, used = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64), 0
+    bins, used = np.empty(len(lengths), np.int64), 0
     while live:
         longest = live[-1]
         left[longest] -= 1
-        filling = [longest, *_filling(live if left[longest] else live[:-1], left, capacity - longest)]
+        filling = [longest, *_filling(live if left[longest] else live[:-1], left, capacity - longest, search)]
         left[longest] += 1
         times = min(left[x] // filling.count(x) for x in set(filling))
-        offset = 0
         for x in filling:
-            at = order[following[x]: following[x] + times]
-            bins[at], offsets[at] = used + np.arange(times), offset
+            bins[order[following[x]: following[x] + times]] = used + np.arange(times)
             following[x] += times
             left[x] -= times
-            offset += x
         used += times
         for x in {x for x in filling if not left[x]}:
             live.remove(x)
-    return bins, offsets
+    return bins
 
 
-def best_fit_bins(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bin number and offset of each length, longest first into the fullest bin that has room."""
-    bins, offsets = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
+def best_fit_bins(lengths: np.ndarray, capacity: int) -> np.ndarray:
+    """Bin number of each length, longest first into the fullest bin that has room."""
+    bins = np.empty(len(lengths), np.int64)
     rooms: list[int] = []
     open_bins: dict[int, list[int]] = {}
     used = 0
@@ -162,29 +159,124 @@ def best_fit_bins(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nd
                 del open_bins[room], rooms[at]
         else:
             room, chosen, used = capacity, used, used + 1
-        bins[i], offsets[i] = chosen, capacity - room
+        bins[i] = chosen
         if room := room - size:
             if room not in open_bins:
                 rooms.insert(bisect_right(rooms, room), room)
             open_bins.setdefault(room, []).append(chosen)
-    return bins, offsets
+    return bins
 
 
-def pack(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
+def _dominated(filling: tuple[int, ...], room: int, spare: list[int]) -> bool:
+    """Whether an unused length could take the place of none, one or two of the filling's and waste no more.
+
+    The longest length stays. ``spare`` are the unused lengths, ascending.
+    """
+    others = filling[1:]
+    swaps = [(1, room), *((x + 1, x + room) for x in others), *((x + y, x + y + room) for x, y in combinations(others, 2))]
+    return any(bisect_left(spare, low) < bisect_right(spare, high) for low, high in swaps)
+
+
+def _completions(left: Counter, capacity: int, waste: int) -> Iterator[tuple[int, ...] | None]:
+    """Undominated fillings around the longest length left that waste at most ``waste``; None for each step between."""
+    sizes = sorted((x for x in left if left[x]), reverse=True)
+    after = [*accumulate((x * left[x] for x in reversed(sizes)), initial=0)][::-1]  # all that is left from each place on
+    left = Counter({x: left[x] for x in sizes})
+    stack = [(capacity - sizes[0], 0, (sizes[0],))]
+    while stack:
+        room, at, chosen = stack.pop()
+        while at < len(sizes) and (sizes[at] > room or chosen.count(sizes[at]) == left[sizes[at]]):
+            at += 1
+        if at < len(sizes):
+            if room - after[at] <= waste:
+                stack += [(room, at + 1, chosen), (room - sizes[at], at, (*chosen, sizes[at]))]
+            yield None
+        else:
+            fits = room <= waste and not _dominated(chosen, room, sorted((left - Counter(chosen))))
+            yield chosen if fits else None
+
+
+def exact_bins(lengths: list[int], capacity: int, most: int, steps: int) -> list[tuple[int, ...]] | None:
+    """Fillings that hold all ``lengths`` in at most ``most`` bins; None if there are none or ``steps`` do not find them.
+
+    Goes back over earlier bins wherever the waste that ``most`` bins allow is used up.
+    """
+    left, waste = Counter(lengths), most * capacity - sum(lengths)
+    if waste < 0 or len(lengths) > steps:
+        return None
+    path: list[tuple[int, ...]] = []
+    open_bins = [_completions(left, capacity, waste)]
+    for _ in range(steps):
+        filling = next(open_bins[-1], ())
+        if filling:
+            path.append(filling)
+            left.subtract(filling)
+            waste -= capacity - sum(filling)
+            if not any(left.values()):
+                return path
+            open_bins.append(_completions(left, capacity, waste))
+        elif filling == ():  # no filling is left here: take back the bin before
+            open_bins.pop()
+            if not path:
+                return None
+            left.update(path[-1])
+            waste += capacity - sum(path.pop())
+    return None
+
+
+def fewest_bins(lengths: np.ndarray, capacity: int, search: int = 400, steps: int = 20_000) -> np.ndarray:
+    """Bin number of each length in as few bins as a branch and bound finds.
+
+    Best fit gives the first solution, bin completion the next. Then the last 2, 4, 8 and more bins, in the end all, are
+    filled anew with one bin less. It ends at once when no solution can be better. ``search`` bounds the partial
+    fillings looked at for one bin, ``steps`` those of each attempt to save a bin; within them the result is optimal.
+    """
+    least = max(-(-int(lengths.sum()) // capacity), int((2 * lengths > capacity).sum()))
+    bins = best_fit_bins(lengths, capacity)
+    if bins.max() >= least:
+        bins = min(bins, completed_bins(lengths, capacity, search), key=np.max)
+    reach = 2
+    while (count := int(bins.max()) + 1) > least:
+        first = max(0, count - reach)
+        last = np.flatnonzero(bins >= first)
+        better = exact_bins(lengths[last].tolist(), capacity, count - first - 1, steps)
+        if better is not None:
+            places: dict[int, list[int]] = {}
+            for i in last.tolist():
+                places.setdefault(int(lengths[i]), []).append(i)
+            for number, filling in enumerate(better, first):
+                for x in filling:
+                    bins[places[x].pop()] = number
+        elif first and len(last) <= steps:
+            reach *= 2
+        else:
+            break
+    return bins
+
+
+def offsets_in(bins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Where each length begins in its bin when a bin's lengths follow each other without gaps."""
+    order = np.argsort(bins, kind="stable")
+    ends, sorted_bins = lengths[order].cumsum(), bins[order]
+    begins = ends - lengths[order]
+    offsets = np.empty(len(bins), np.int64)
+    offsets[order] = begins - begins[np.searchsorted(sorted_bins, sorted_bins)]
+    return offsets
+
+
+def pack(pieces: DataFrame, capacity: int = 4096, share: int = 50_000, search: int = 400, steps: int = 20_000) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``: as few sequences of ``capacity`` tokens as it finds.
 
-    Pieces have a ``length`` from 1 to ``capacity``. Even shares of about ``SHARE`` pieces are packed apart, by bin
-    completion unless best fit needs no more sequences.
+    Pieces have a ``length`` from 1 to ``capacity``. Even shares of about ``share`` pieces are packed apart, so each wastes
+    less than one sequence at its end; see :func:`fewest_bins` for ``search`` and ``steps``.
     """
     pieces = stored(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()))
-    shares = -(-pieces.count() // SHARE) or 1
+    shares = -(-pieces.count() // share) or 1
 
     def packed(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         lengths = rows["length"].to_numpy()
-        bins, offsets = best_fit_bins(lengths, capacity)
-        if bins.max() >= -(-lengths.sum() // capacity):  # more sequences than the tokens need
-            bins, offsets = min((bins, offsets), completed_bins(lengths, capacity), key=lambda x: x[0].max())
-        return pd.DataFrame({"_row": rows["_row"], "sequence_id": (int(key[0]) << 32) + bins, "offset": offsets})
+        bins = fewest_bins(lengths, capacity, search, steps)
+        return pd.DataFrame({"_row": rows["_row"], "sequence_id": (int(key[0]) << 32) + bins, "offset": offsets_in(bins, lengths)})
 
     # Only lengths go through the search; the pieces themselves join their places afterwards.
     places = (pieces.select("_row", "length", F.pmod(F.xxhash64("_row"), F.lit(shares)).alias("_share"))

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from herdmatch.llm.embeddings import linked_vectors
-from herdmatch.llm.packing import best_fit_bins, completed_bins
+from herdmatch.llm.packing import best_fit_bins, completed_bins, fewest_bins, offsets_in
 from herdmatch.llm.simhash import fingerprint, near_duplicates, trie_links
 from herdmatch.llm.substring_dedup import remove_repeated_passages
 from herdmatch.llm.suffix_dedup import remove_repeated_bytes
@@ -123,13 +123,48 @@ def test_vector_links_match_all_pairs(spark):
     assert linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
-@pytest.mark.parametrize("pack", [best_fit_bins, completed_bins])
+@pytest.mark.parametrize("pack", [best_fit_bins, completed_bins, fewest_bins])
 def test_bins_hold_their_lengths_without_gaps(pack):
     lengths = np.r_[np.random.default_rng(2).integers(1, 101, 500), [100, 100, 1, 1]]
-    bins, offsets = pack(lengths, 100)
+    bins = pack(lengths, 100)
+    offsets = offsets_in(bins, lengths)
     for b in range(bins.max() + 1):
         inside = np.flatnonzero(bins == b)
         inside = inside[np.argsort(offsets[inside])]
         assert offsets[inside].tolist() == (np.cumsum(lengths[inside]) - lengths[inside]).tolist()
         assert 0 < lengths[inside].sum() <= 100
     assert bins.max() + 1 <= 1.03 * lengths.sum() / 100 + 1
+
+
+def fewest_by_trying_all(lengths, capacity):
+    """The smallest number of bins, by placing each length in every bin that has room and in a new one."""
+    best = len(lengths)
+
+    def place(i, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if i == len(lengths):
+            best = len(rooms)
+            return
+        for at in {room: at for at, room in enumerate(rooms) if room >= lengths[i]}.values():
+            place(i + 1, [*rooms[:at], rooms[at] - lengths[i], *rooms[at + 1:]])
+        place(i + 1, [*rooms, capacity - lengths[i]])
+
+    place(0, [])
+    return best
+
+
+def test_no_packing_needs_fewer_bins():
+    assert fewest_bins(np.array([27, 33, 28, 46, 44, 17]), 100).max() == 1
+    draw = np.random.default_rng(4)
+    for case in range(400):
+        capacity = int(draw.integers(10, 60))
+        lengths = draw.integers(1, capacity // (1 + (case % 3 > 0)) + 1, draw.integers(1, 11))
+        bins = fewest_bins(lengths, capacity)
+        assert np.bincount(bins, lengths).max() <= capacity
+        assert bins.max() + 1 == fewest_by_trying_all(sorted(lengths.tolist(), reverse=True), capacity)
+
+
+def test_a_used_up_length_leaves_room_for_shorter_ones():
+    assert completed_bins(np.array([60, 20, 10, 10]), 100).max() == 0
