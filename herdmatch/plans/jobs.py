@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdmatch.operators import arrivals, candidates, drift, history, repair, rules, snapshots, validation, yearly, zoning
+from herdmatch.operators import arrivals, audit, candidates, drift, history, repair, rules, snapshots, validation, yearly, zoning
 from herdmatch.operators.recommend import complete_regions
 from herdmatch.plans.workspace import Workspace
 from herdmatch.sources.exports import read_export
@@ -263,6 +263,13 @@ def last_good_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ws.stored("repaired_conditions", lambda: repair.repaired_conditions(ws.tables.climate, ws.tables.sites))
 
 
+def past_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every past lookup, the breed favoured by the data known then and its label then and now."""
+    ws = _ws(spark, data_dir)
+    t = ws.tables
+    return audit.past_advice(t.lookups, t.climate, t.sites, t.breeds, ws.stored_regions)
+
+
 def overtaken_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that arrived after newer ones of their region, with the number of those."""
     return arrivals.late_readings(_ws(spark, data_dir).tables.climate)
