@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from herdmatch.operators import arrivals, audit, candidates, drift, history, repair, rules, snapshots, validation, yearly, zoning
+from herdmatch.operators import analogues, arrivals, audit, candidates, drift, history, repair, rules, snapshots, validation, yearly, zoning
 from herdmatch.operators.recommend import complete_regions
 from herdmatch.plans.workspace import Workspace
 from herdmatch.sources.exports import read_export
@@ -286,3 +286,9 @@ def scenario_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     sent = ws.tables.scenarios.groupBy("request_id").agg(F.min("submitted_at").alias("submitted_at"))
     valid = validation.scenario_validation(ws.tables.scenarios).where("valid")
     return drift.monthly_drift(valid.join(sent, "request_id"), complete_regions(ws.joined))
+
+
+def similar_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five stored regions with the conditions most like those of each valid what-if request, stored as a table."""
+    ws = _ws(spark, data_dir)
+    return ws.stored_answers("similar_regions", lambda: analogues.nearest_regions(_checked_scenarios(ws), ws.stored_regions))

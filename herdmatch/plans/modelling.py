@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from herdmatch.functions.labels import PROBABILITY_COLUMNS
 from herdmatch.operators import (boosting, candidates, comparison, evaluation, features, importance, neighbours,
-                                 recommend, sampling, validation)
+                                 recommend, sampling, unseen, validation)
 from herdmatch.plans.workspace import Workspace
 
 
@@ -178,6 +178,13 @@ def star_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confidence_reliability(_scored_pairs(_ws(spark, data_dir), test_only=True))
 
 
+def unseen_region_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics on each fifth of the regions of a model made from the others, stored."""
+    ws = _ws(spark, data_dir)
+    pairs = ws.split.select("region_id", "breed_id", "suitability_label")
+    return ws.stored("unseen_regions", lambda: unseen.evaluate_unseen_regions(pairs, ws.predicted_unseen))
+
+
 def save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score test pairs with the model in memory and with its stored copy read in a new session."""
     ws = _ws(spark, data_dir)

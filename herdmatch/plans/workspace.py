@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 
-from herdmatch.operators import (boosting, candidates, evaluation, features, oversampling, rules,
+from herdmatch.operators import (boosting, candidates, evaluation, features, oversampling, recommend, rules,
                                  sampling, snapshots, zoning)
 from herdmatch.sources.scratch import checkpoint_root
 from herdmatch.sources.tables import SCHEMAS, Tables, input_files, table_path
@@ -180,13 +180,17 @@ class Workspace:
                 .coalesce(1).write.mode("overwrite").text(path)
             return enc
 
+    def encoded(self, pairs: DataFrame, encoding: features.Encoding) -> DataFrame:
+        """``pairs`` (keys and other columns) with the vector of their conditions and traits as ``features``."""
+        sites, breeds = (encoding.with_parts(side) for side in (self.stored_regions, self.breeds))
+        joined = (pairs.join(sites.select("region_id", *features.part_columns(sites)), "region_id")
+                  .join(breeds.select("breed_id", *features.part_columns(breeds)), "breed_id"))
+        return encoding.encode(joined).select(*pairs.columns, "features")
+
     @cached_property
     def matrix(self) -> DataFrame:
         """Every eligible pair's feature vector with its flag and label."""
-        sites, breeds = (self.encoding.with_parts(side) for side in (self.stored_regions, self.breeds))
-        pairs = (self.split.join(sites.select("region_id", *features.part_columns(sites)), "region_id")
-                 .join(breeds.select("breed_id", *features.part_columns(breeds)), "breed_id"))
-        return self.encoding.encode(pairs).select("region_id", "breed_id", "in_test", "suitability_label", "features")
+        return self.encoded(self.split.select("region_id", "breed_id", "in_test", "suitability_label"), self.encoding)
 
     @cached_property
     def standin_scored(self) -> DataFrame:
@@ -215,12 +219,19 @@ class Workspace:
         name = "balanced" if self.oversample else "unbalanced"
         return self.stored(name, lambda: oversampling.smote_balance(train, enabled=self.oversample))
 
-    def _fit(self) -> boosting.BoostedModel:
-        rows = self.balanced.select(
+    def fit(self, balanced: DataFrame) -> boosting.BoostedModel:
+        """A model of ``balanced`` rows with the workspace's parameters."""
+        rows = balanced.select(
             F.xxhash64("source", "region_id", "breed_id", "suitability_label", "features").alias("row_key"),
             F.col("suitability_label").alias("label"), "features")
         return boosting.fit(rows, self.boost_params)
 
+    def predicted_unseen(self, train: DataFrame, test: DataFrame) -> DataFrame:
+        """``test`` pairs with the predicted class of an encoding and a model made anew from the ``train`` pairs alone."""
+        encoding = features.fit_encoding(train.join(self.stored_regions, "region_id").join(self.breeds, "breed_id"))
+        model = self.fit(oversampling.smote_balance(self.encoded(train, encoding), enabled=self.oversample))
+        return recommend.score(self.encoded(test, encoding), encoding, model, features="features")
+
     def model_dir(self) -> str:
         """Where the model is stored: apart for every choice of parameters."""
         choice = json.dumps([self.oversample, asdict(self.boost_params)])
@@ -231,7 +242,7 @@ class Workspace:
         """The boosted model, read from the work folder or trained and stored there."""
         trees, curve = f"{self.model_dir()}/trees", f"{self.model_dir()}/loss_curve"
         if not input_files(self.spark, f"{curve}/_SUCCESS"):
-            model = self._fit()
+            model = self.fit(self.balanced)
             model.to_frame(self.spark).coalesce(1).write.mode("overwrite").parquet(trees)
             self.spark.createDataFrame(list(enumerate(model.loss_curve, start=1)), "round int, train_logloss double") \
                 .coalesce(1).write.mode("overwrite").parquet(curve)
