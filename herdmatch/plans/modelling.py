@@ -181,7 +181,8 @@ def star_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_region_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics on each fifth of the regions of a model made from the others, stored."""
     ws = _ws(spark, data_dir)
-    pairs = ws.split.select("region_id", "breed_id", "suitability_label")
+    # Both tables are written here, before the folds read them side by side.
+    pairs, _ = ws.split.select("region_id", "breed_id", "suitability_label"), ws.stored_regions
     return ws.stored("unseen_regions", lambda: unseen.evaluate_unseen_regions(pairs, ws.predicted_unseen))
 
 
