@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from herdmatch.operators import rules
-from herdmatch.operators.arrivals import late_readings, late_readings_by_region
+from herdmatch.operators.arrivals import _out_of_order, late_readings, late_readings_by_region
 from herdmatch.operators.yearly import breed_fit_by_year
 from herdmatch.plans import jobs, jobs_sql
 from herdmatch.sources.exports import import_exports
@@ -91,3 +91,11 @@ def test_breed_fit_uses_each_years_plausible_means(spark):
             {"temperature": F.lit(temperature), "humidity": F.lit(50.0), "rainfall": F.lit(900.0)})
         for r in rules.with_labels(grid).collect():
             assert found[year, r.breed_id].n_best_fit == int(r.suitability_label == 2)
+
+
+def test_only_readings_out_of_order_are_compared(spark):
+    at = lambda day, hour=0: datetime(2025, 1, 1) + timedelta(days=day, hours=hour)
+    # Made up: ten readings in order; the one of day 3 arrives on day 5, after those of days 4 and 5.
+    rows = [(i, 1, at(i), at(5, 2) if i == 3 else at(i, 1), 20.0, 50.0, 800.0, 10.0, "Hot") for i in range(10)]
+    found = _out_of_order(spark.createDataFrame(rows, CLIMATE_SCHEMA)).collect()
+    assert {r.reading_id: (r.late, r.overtook) for r in found} == {3: (True, False), 4: (False, True), 5: (False, True)}
