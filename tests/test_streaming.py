@@ -9,6 +9,7 @@ from herdmatch.operators import candidates, rules, snapshots
 from herdmatch.sources.tables import CLIMATE_SCHEMA, read_table
 from herdmatch.streaming import streams
 from herdmatch.streaming.incremental import refresh_from_files, refresh_labels
+from herdmatch.streaming.versioned import table_parts
 
 
 def _ts(day, hour=0):
@@ -57,6 +58,25 @@ def test_climate_stream_resumes_and_matches_batch(spark, scratch):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, final.collect()))
 
 
+def test_merged_table_is_whole_and_seldom_rewritten():
+    held, written = {}, 0
+    for n in range(1, 600):
+        before, after = table_parts(n - 1), table_parts(n)
+        held[n] = {n}.union(*[held[p] for p in before if p not in after])
+        written += len(held[n])
+        assert sorted(x for p in after for x in held[p]) == list(range(1, n + 1))
+    assert written < 4 * 600
+
+
+def test_climate_stream_of_many_files_matches_batch(spark, scratch):
+    rows = [_reading(i, i % 7, i * 5 % 31, i, float(i % 40)) for i in range(60)]
+    source = os.path.join(scratch, "readings")
+    every = spark.createDataFrame(rows, CLIMATE_SCHEMA)
+    every.repartition(10).write.parquet(source)
+    found = streams.climate_snapshot_stream(spark, source, os.path.join(scratch, "stream"))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, snapshots.current_climate(every).collect()))
+
+
 def _batch_labels(climate, sites, breeds):
     joined = candidates.site_join(snapshots.current_climate(climate), snapshots.current_sites(sites))
     current = snapshots.current_climate(climate).select("region_id", "reading_id")
