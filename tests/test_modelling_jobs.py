@@ -29,6 +29,11 @@ def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     assert_same(job(spark, data_dir), duck(data_dir), sql)
 
 
+def test_encoded_regions_are_not_sent_to_every_task(spark, data_root):
+    plan = modelling.pair_vectors(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [region_id" in plan and plan.count("BroadcastHashJoin") <= 1
+
+
 def test_feature_roles(spark, data_root):
     roles = {r.column_name: (r.role, r.ordinal) for r in
              modelling.model_feature_roles(spark, os.path.join(data_root, "sf0.001")).collect()}
