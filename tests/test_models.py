@@ -32,6 +32,27 @@ def test_boosting_learns_rules_and_ignores_partitioning(spark):
     assert np.array_equal(back.probabilities(x), p)
 
 
+def test_scores_are_those_of_walking_each_tree(spark):
+    x = np.array([r[2] for r in _blobs()])
+    x = np.hstack([x, (x[:, :2] > 0).astype(float)])
+    y = np.array([r[1] for r in _blobs()])
+    model = boosting.train(x, y, boosting.BoostParams(rounds=20, depth=5))
+    x[::7, 1] = np.nan
+    walked = model._walked(x)
+    assert np.array_equal(model.margins(x), walked)
+    assert np.array_equal(model.margins(x, [[0, 1], [4, 5]]), walked)
+    assert np.array_equal(model.margins(x[:1]), walked[:1])
+
+
+def test_known_number_of_rows_changes_no_choice(spark):
+    rows = spark.createDataFrame(_blobs(3000), "row_key bigint, label int, features array<double>").repartition(6)
+    params = boosting.BoostParams(rounds=2, depth=2, max_rows=200)
+    every = boosting.fit(rows, params)
+    for n_rows in (3000, 10 ** 9):  # the second leaves too few rows at first
+        known = boosting.fit(rows, params, n_rows)
+        assert np.array_equal(known.feature, every.feature) and known.loss_curve == every.loss_curve
+
+
 def test_smote_balances_with_points_between_same_label_rows(spark):
     rows = [(i, 1, 0 if i < 40 else 1, [float(i % 7), float(i // 7)]) for i in range(100)]
     train = spark.createDataFrame(rows, "region_id bigint, breed_id bigint, suitability_label int, features array<double>")
