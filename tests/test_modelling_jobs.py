@@ -30,7 +30,9 @@ def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
 
 
 def test_encoded_regions_are_not_sent_to_every_task(spark, data_root):
-    plan = modelling.pair_vectors(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    # A new selection has one plan only, also when the vectors were read before.
+    vectors = modelling.pair_vectors(spark, os.path.join(data_root, "sf0.001")).select("*")
+    plan = vectors._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [region_id" in plan and plan.count("BroadcastHashJoin") <= 1
 
 
