@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from herdmatch.operators.features import Encoding, fit_encoding
+from herdmatch.operators.features import Encoding, category_level_table, fit_encoding
 
 ROWS = "region_id long, heat double, soil string, yield double, trait string"
 
@@ -27,3 +27,11 @@ def test_fifty_thousand_levels_fit_and_encode(spark):
     found = encoding.encode(rows.where("region_id % 10000 = 7"), "v").select(
         "region_id", F.array_position("v", 1.0).alias("at"), F.size("v").alias("n")).collect()
     assert len(found) == 5 and all(r.n == 50_001 and r.at == r.region_id + 2 for r in found)
+
+
+def test_levels_are_gathered_from_distinct_combinations(spark):
+    rows = spark.createDataFrame([(" Red", "High")] * 3 + [("red", "low"), ("", None)], "soil_type string, heat_tolerance string")
+    table = category_level_table(rows, ["soil_type", "heat_tolerance"])
+    assert sorted(tuple(r) for r in table.collect()) == [("heat_tolerance", "high"), ("heat_tolerance", "low"), ("soil_type", "red")]
+    plan = table._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("Aggregate") > plan.rindex("Generate")  # pairs are reduced before they are listed by feature
