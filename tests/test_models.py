@@ -78,6 +78,14 @@ def test_a_rare_label_grows_in_several_tasks(spark):
     assert made.select("features").distinct().count() > 2900
 
 
+def test_neighbours_of_chosen_rows_equal_a_full_sort():
+    x = np.random.default_rng(3).integers(0, 4, (300, 3)).astype(float)  # many ties
+    chosen = np.array([0, 7, 299])
+    gaps = ((x[chosen, None] - x) ** 2).sum(axis=2)
+    gaps[np.arange(3), chosen] = np.inf
+    assert (oversampling.nearest_in_block(x, 5, chosen) == np.argsort(gaps, axis=1, kind="stable")[:, :5]).all()
+
+
 def test_smote_refuses_a_single_row_label(spark):
     rows = [(i, 1, 0 if i else 1, [float(i)]) for i in range(5)]
     train = spark.createDataFrame(rows, "region_id bigint, breed_id bigint, suitability_label int, features array<double>")
