@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from herdmatch.plans import modelling, modelling_sql
 from tests.oracle import assert_same, duck
@@ -52,3 +53,20 @@ def test_quotas_largest_remainder():
     # 10 rows, 3 test rows: 5/3/2 -> 1.5/0.9/0.6 -> floors 1/0/0, remainders give 1 each to 1 and 2.
     assert largest_remainder_quotas({0: 5, 1: 3, 2: 2}, 0.3) == {0: 1, 1: 1, 2: 1}
     assert sum(largest_remainder_quotas({0: 7, 1: 1}, 0.3).values()) == 3
+
+
+def test_summary_labels_only_pairs_that_were_left_out(spark):
+    from herdmatch.operators.sampling import NUMERIC_FEATURES, split_summary
+    rows = spark.range(5).select(*[F.when(F.col("id") > 1, 1.0).alias(c) for c in NUMERIC_FEATURES])
+    again = F.when(F.col("altitude").isNotNull(), F.raise_error(F.lit("labelled again")).cast("int")).otherwise(0)
+    split = spark.createDataFrame([(1, True), (1, False), (0, False)], "suitability_label int, in_test boolean")
+    found = split_summary(rows.withColumn("suitability_label", again), split).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 3, 2, 0, 1), (1, 2, 0, 1, 1)]
+
+
+def test_split_ends_inside_a_bucket_or_takes_a_class_whole(spark):
+    from herdmatch.operators.sampling import first_k_per_class
+    rows = [(c, f"{i // 4:04x}{i:04x}", i) for c in range(4) for i in range(20)]
+    df = spark.createDataFrame(rows, "c int, h string, i int")
+    taken = {(r.c, r.i) for r in first_k_per_class(df, "c", "h", ["i"], {0: 7, 1: 20, 2: 8}, "taken").where("taken").collect()}
+    assert taken == {(c, i) for c, n in ((0, 7), (1, 20), (2, 8)) for i in range(n)}
