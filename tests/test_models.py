@@ -86,6 +86,14 @@ def test_neighbours_of_chosen_rows_equal_a_full_sort():
     assert (oversampling.nearest_in_block(x, 5, chosen) == np.argsort(gaps, axis=1, kind="stable")[:, :5]).all()
 
 
+def test_vectors_may_join_once_rows_are_in_blocks(spark):
+    rows = [(i, i % 3, 0 if i < 30 else 1, [float(i), float(i * i % 17)]) for i in range(100)]
+    train = spark.createDataFrame(rows, "region_id bigint, breed_id bigint, suitability_label int, features array<double>")
+    vectors = train.select("region_id", "features")
+    late = oversampling.smote_balance(train.drop("features"), block_size=16, encode=lambda df: df.join(vectors, "region_id"))
+    assert sorted(map(str, late.collect())) == sorted(map(str, oversampling.smote_balance(train, block_size=16).collect()))
+
+
 def test_smote_refuses_a_single_row_label(spark):
     rows = [(i, 1, 0 if i else 1, [float(i)]) for i in range(5)]
     train = spark.createDataFrame(rows, "region_id bigint, breed_id bigint, suitability_label int, features array<double>")
