@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from herdmatch.operators.features import Encoding, category_level_table, fit_encoding
+from herdmatch.operators.rules import labels_by_kind, site_kind, with_labels
 
 ROWS = "region_id long, heat double, soil string, yield double, trait string"
 
@@ -35,3 +36,19 @@ def test_levels_are_gathered_from_distinct_combinations(spark):
     assert sorted(tuple(r) for r in table.collect()) == [("heat_tolerance", "high"), ("heat_tolerance", "low"), ("soil_type", "red")]
     plan = table._jdf.queryExecution().optimizedPlan().toString()
     assert plan.rindex("Aggregate") > plan.rindex("Generate")  # pairs are reduced before they are listed by feature
+
+
+def test_labels_by_kind_of_site_are_those_of_each_pair(spark):
+    def every(**values):
+        found = spark.range(1)
+        for name, (kind, options) in values.items():
+            found = found.withColumn(name, F.explode(F.array(*[F.lit(v).cast(kind) for v in options])))
+        return found.drop("id")
+
+    levels = ("string", ["HIGH", "medium", "Low", " low", None])
+    sites = every(temperature=("double", [35.0, 34.9, 15.0, None]), humidity=("double", [75.0, 74.9, None]),
+                  rainfall=("double", [1500.0, 2.0, None]), water_availability=levels, disease_risk=levels)
+    breeds = every(heat_tolerance=levels, cold_tolerance=levels, disease_resistance=levels, feed_requirement=levels)
+    pairs = with_labels(sites.withColumn("kind", site_kind()).crossJoin(breeds.withColumn("labels", labels_by_kind())))
+    wrong = F.count_if(~F.col("labels")[F.col("kind")].eqNullSafe(F.col("suitability_label")))
+    assert tuple(pairs.agg(F.count("*"), wrong).first()) == (900 * 625, 0)
