@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from herdmatch.operators.analogues import nearest_regions
+from herdmatch.operators.analogues import cells_in_reach, nearest_regions
 from herdmatch.operators.candidates import ZONE_MEASURES
 from herdmatch.operators.unseen import evaluate_unseen_regions
 
@@ -40,6 +40,21 @@ def test_nearest_regions_are_those_of_all_distances(spark, block, pivots):
     assert np.allclose([r[3] for r in got], [r[3] for r in sorted(expected)], atol=2e-9)
 
 
+def test_only_cells_that_reach_near_a_request_are_searched():
+    draw = np.random.default_rng(4)
+    regions, points = draw.normal(size=(4000, 6)), draw.normal(size=(200, 6))
+    pivots = regions[:64]
+    gaps = np.linalg.norm(regions[:, None] - pivots, axis=2)
+    cell, away = gaps.argmin(axis=1), np.linalg.norm(points[:, None] - pivots, axis=2)
+    radius = np.array([gaps[cell == i, i].max() for i in range(64)])
+    to_regions = np.linalg.norm(points[:, None] - regions, axis=2)
+    reach = np.sort(to_regions, axis=1)[:, 4]
+    near = cells_in_reach(points, reach, pivots, radius)
+    near[np.arange(200), away.argmin(axis=1)] = True
+    assert all(near[i, cell[to_regions[i] <= reach[i]]].all() for i in range(200))
+    assert near.sum() < 0.6 * (away - radius <= reach[:, None]).sum()
+
+
 def test_few_regions_or_none(spark):
     asks = spark.createDataFrame([(1, True, *[1.0] * 6)], REQUEST)
     regions = spark.createDataFrame([(5, *[1.0] * 6), (4, *[1.0] * 6)], REGION)
